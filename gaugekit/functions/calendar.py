@@ -42,3 +42,32 @@ def cyclical_columns(day_of_year: Column, month: Column) -> dict[str, Column]:
 def date_from_ordinal(year: Column, day_of_year: Column) -> Column:
     """January 1 of ``year`` plus ``day_of_year - 1`` days."""
     return F.date_add(F.make_date(year, F.lit(1), F.lit(1)), (day_of_year - 1).cast("int"))
+
+
+def _frame_sql() -> str:
+    from gaugekit.operators.frame import MODELLING_FRAME_SQL
+
+    return MODELLING_FRAME_SQL
+
+
+# DuckDB statements of the calendar features over the modelling frame.
+CALENDAR_FEATURES_SQL = f"""
+SELECT site_code, date, year(date)::INT AS year, month(date)::INT AS month, dayofyear(date)::INT AS day_of_year,
+  (isodow(date) - 1)::INT AS day_of_week, week(date)::INT AS week_of_year,
+  floor((month(date) % 12) / 3)::INT AS season
+FROM ({_frame_sql()})
+"""
+
+CYCLICAL_FEATURES_SQL = f"""
+SELECT site_code, date,
+  sin(2 * pi() * dayofyear(date) / 365.25) AS day_of_year_sine,
+  cos(2 * pi() * dayofyear(date) / 365.25) AS day_of_year_cosine,
+  sin(2 * pi() * month(date) / 12) AS month_sine, cos(2 * pi() * month(date) / 12) AS month_cosine
+FROM ({_frame_sql()})
+"""
+
+DATE_FROM_ORDINAL_SQL = f"""
+SELECT site_code, date, year(date)::INT AS year, dayofyear(date)::INT AS day_of_year,
+  (make_date(year(date)::INT, 1, 1) + (dayofyear(date) - 1)::INT) AS rebuilt_date
+FROM ({_frame_sql()})
+"""

@@ -11,7 +11,8 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +66,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run's outputs of job ``name``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(warehouse_dir(spark), "gaugekit", name, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it for reuse by later actions.
+
+    With a checkpoint directory the rows are written there and lineage is cut,
+    so a lost executor never forces a recomputation from the raw tables;
+    without one they are persisted (memory, spilling to disk) and recomputed
+    from lineage if lost.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
