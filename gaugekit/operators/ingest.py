@@ -82,21 +82,22 @@ def offered_readings(pivoted: DataFrame) -> DataFrame:
     )
 
 
-def stored_keys_among(batch_keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch (site_code, date) keys that are already stored.
+def rows_with_keys(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose (site_code, date) occurs among ``batch_keys``.
 
     Broadcasts the batch keys when they number at most
     ``BROADCAST_KEYS_LIMIT``, so the stored table is filtered where it lies;
     otherwise a shuffled semi-join.
     """
     keys = batch_keys.select("site_code", "date").distinct()
-    stored_keys = stored.select("site_code", "date")
-    n = keys.count()
-    if n <= BROADCAST_KEYS_LIMIT:
-        hits = stored_keys.join(F.broadcast(keys), ["site_code", "date"], "left_semi")
-    else:
-        hits = stored_keys.join(keys, ["site_code", "date"], "left_semi")
-    return hits.distinct()
+    if keys.count() <= BROADCAST_KEYS_LIMIT:
+        return stored.join(F.broadcast(keys), ["site_code", "date"], "left_semi")
+    return stored.join(keys, ["site_code", "date"], "left_semi")
+
+
+def stored_keys_among(batch_keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Batch (site_code, date) keys that are already stored."""
+    return rows_with_keys(stored.select("site_code", "date"), batch_keys).distinct()
 
 
 def next_ids(rows: DataFrame, stored: DataFrame, order: list[str]) -> DataFrame:
