@@ -1,9 +1,11 @@
 """The 56 derived model inputs, their imputation, profile and assembly.
 
 ``FeatureBuilder`` is a ``pyspark.ml`` Estimator: ``fit`` computes the
-climatology, site statistics and seasonality from training rows once, and
-the fitted ``FeatureBuilderModel`` adds the derived inputs to any frame
-(train, validation or test) with those statistics. Row windows always run
+climatology, site statistics and seasonality from training rows once, as
+one per-site profile, and the fitted ``FeatureBuilderModel`` adds the derived
+inputs to any frame (train, validation or test) with those statistics. The
+frame is shuffled once, by site: the row windows and the profile join share
+that partitioning. Row windows always run
 over the frame being transformed, per site in date order; passing
 ``partition_cols=("split", "site_code")`` runs them per split and site in
 one pass, with the centroid taken per split.
@@ -36,20 +38,17 @@ class FeatureBuilder(Estimator):
 
     def _fit(self, train: DataFrame) -> "FeatureBuilderModel":
         rows = train.select(*MODELLING_COLUMNS)
-        climatology = materialize(FT.fit_climatology(rows))
-        site_stats = materialize(
-            FT.fit_site_stats(rows).join(FT.fit_seasonality(rows), "site_code", "left")
-        )
-        return FeatureBuilderModel(climatology, site_stats, self.partition_cols)
+        site_stats = FT.fit_site_stats(rows).join(FT.fit_seasonality(rows), "site_code", "left")
+        profile = materialize(FT.site_profile(site_stats, FT.fit_climatology(rows)))
+        return FeatureBuilderModel(profile, self.partition_cols)
 
 
 class FeatureBuilderModel(Model):
     """Adds the derived inputs to a frame using fitted statistics."""
 
-    def __init__(self, climatology: DataFrame, site_stats: DataFrame, partition_cols: Sequence[str]):
+    def __init__(self, profile: DataFrame, partition_cols: Sequence[str]):
         super().__init__()
-        self.climatology = climatology
-        self.site_stats = site_stats
+        self.profile = profile
         self.partition_cols = list(partition_cols)
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -60,6 +59,10 @@ class FeatureBuilderModel(Model):
 
         cal = base.withColumns(calendar_columns())
         cal = cal.withColumns(cyclical_columns(F.col("day_of_year"), F.col("month")))
+        if groups:
+            # Windows per (group, site) are satisfied by a partitioning on site
+            # alone, which the profile join by site then reuses.
+            cal = cal.repartition("site_code")
         positioned = WN.with_position(cal, by)
         windowed = positioned.withColumns(
             {
@@ -71,10 +74,11 @@ class FeatureBuilderModel(Model):
             }
         ).drop(WN.POSITION)
 
-        with_clim = FT.attach_climatology(windowed, self.climatology)
-        stats = self.site_stats.select("site_code", *SITE_STATS, "site_gage_height_seasonality")
-        joined = with_clim.join(stats, "site_code", "left").withColumns(FT.geo_columns())
-        center = FT.centroid(base, self.site_stats, groups)
+        profile = self.profile.select("site_code", *SITE_STATS, "site_gage_height_seasonality", FT.CLIMATOLOGY_MAP)
+        joined = FT.climatology_from_profile(windowed.join(profile, "site_code", "left")).withColumns(
+            FT.geo_columns()
+        )
+        center = FT.centroid(base, self.profile, groups)
         located = (joined.join(F.broadcast(center), groups, "left") if groups else joined.crossJoin(
             F.broadcast(center)
         ))

@@ -131,6 +131,38 @@ def attach_climatology(frame: DataFrame, climatology: DataFrame) -> DataFrame:
     )
 
 
+CLIMATOLOGY_MAP = "_climatology"
+
+
+def site_profile(site_stats: DataFrame, climatology: DataFrame) -> DataFrame:
+    """One row per site: its fitted statistics and its climatology keyed by day of year.
+
+    A site has at most 366 climatology rows, so the map is bounded whatever
+    the number of readings. Joining this table by ``site_code`` alone lets the
+    feature transform reuse the per-site partitioning of its row windows,
+    instead of shuffling the wide frame again by (site_code, day_of_year).
+    """
+    days = climatology.groupBy("site_code").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.col("day_of_year"), F.struct(*CLIMATOLOGY_STATS)))
+        ).alias(CLIMATOLOGY_MAP)
+    )
+    return site_stats.join(days, "site_code", "full")
+
+
+def climatology_from_profile(frame: DataFrame) -> DataFrame:
+    """The climatology of each row's day of year, from a joined ``site_profile``; anomaly and z-score."""
+    day = F.try_element_at(F.col(CLIMATOLOGY_MAP), F.dayofyear("date"))
+    out = frame.withColumns({name: day[name] for name in CLIMATOLOGY_STATS}).drop(CLIMATOLOGY_MAP)
+    anomaly = F.col("gage_height") - F.col("gage_h_climate_mean")
+    return out.withColumns(
+        {
+            "gage_height_anomaly": anomaly,
+            "gage_height_z_score": anomaly / (F.col("gage_h_climate_std") + F.lit(Z_EPSILON)),
+        }
+    )
+
+
 def climatology_features(frame: DataFrame, climatology: DataFrame) -> DataFrame:
     out = attach_climatology(frame, climatology)
     return out.select("site_code", "date", *CLIMATOLOGY_STATS, "gage_height_anomaly", "gage_height_z_score")

@@ -16,6 +16,7 @@ from gaugekit.operators import fitted as FT
 from gaugekit.operators import windows as WN
 from gaugekit.plans.cleaning import _frame
 from gaugekit.schemas import CYCLICAL_FEATURES
+from gaugekit.session import materialize
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,13 @@ def encode_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = _frame(spark, data_dir)
+    """Model inputs of every modelling row, statistics fitted on the rows up to 2022.
+
+    The frame is computed once and kept: the fit reads it twice (climatology,
+    site statistics) and the transform once more, and recomputing it would
+    repeat the dedupe shuffle of the whole stored table each time.
+    """
+    frame = materialize(_frame(spark, data_dir))
     return FE.create_features(frame, FT.training_rows(frame))
 
 
