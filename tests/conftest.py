@@ -110,3 +110,18 @@ def compare_with_sql(df, duck_con, sql, ordered=False, rel=1e-9, abs_tol=1e-9):
     assert list(pdf.columns) == columns, f"columns {list(pdf.columns)} != {columns}"
     expected = rows_of(pdf.to_dict("records"), columns)
     assert_rows_match(actual, expected, rel=rel, abs_tol=abs_tol, ordered=ordered)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULL measures, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, t)}.parquet')")
+    yield con
+    con.close()
