@@ -43,7 +43,7 @@ def fitted_scaler(assembled: DataFrame) -> SC.Scaler:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    assembled = _assembled(spark, data_dir)
+    assembled = materialize(_assembled(spark, data_dir))
     return SC.standardize(assembled, fitted_scaler(assembled))
 
 
@@ -57,7 +57,7 @@ def scaled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_network(spark: SparkSession, data_dir: str, config: ML.MLPConfig, clip: bool):
-    assembled = _assembled(spark, data_dir)
+    assembled = materialize(_assembled(spark, data_dir))
     scaler = fitted_scaler(assembled)
     scaled = SC.standardize(assembled, scaler, keep=("label",))
     col = "features_scaled"
