@@ -30,30 +30,64 @@ LAG_7 = DERIVED_FEATURES.index("gage_height_lag_7")
 
 
 class FeatureBuilder(Estimator):
-    """Fits the per-site and per-day-of-year statistics on training rows."""
+    """Fits the per-site and per-day-of-year statistics on training rows.
+
+    Two options change what a row's inputs look at. ``windows_by_group``
+    (default on) runs the row windows per group and site, so after a split a
+    validation row's lag looks back to the previous validation reading; off,
+    the windows run per site over all groups, as if computed before the
+    split. ``fitted_centroid`` (default off) measures the distance from the
+    training rows' centroid instead of the centroid of each transformed
+    group, so a site's distance is the same in every split.
+    """
 
-    def __init__(self, partition_cols: Sequence[str] = ("site_code",)):
+    def __init__(self, partition_cols: Sequence[str] = ("site_code",), windows_by_group: bool = True,
+                 fitted_centroid: bool = False):
         super().__init__()
         self.partition_cols = list(partition_cols)
+        self.windows_by_group = windows_by_group
+        self.fitted_centroid = fitted_centroid
 
     def _fit(self, train: DataFrame) -> "FeatureBuilderModel":
         rows = train.select(*MODELLING_COLUMNS)
         site_stats = FT.fit_site_stats(rows).join(FT.fit_seasonality(rows), "site_code", "left")
         profile = materialize(FT.site_profile(site_stats, FT.fit_climatology(rows)))
-        return FeatureBuilderModel(profile, self.partition_cols)
+        center = None
+        if self.fitted_centroid:
+            # one row of two numbers: the row-weighted mean training position
+            center = FT.centroid(rows, profile).first()
+            center = (center["centroid_latitude"], center["centroid_longitude"])
+        return FeatureBuilderModel(profile, self.partition_cols, self.windows_by_group, center)
 
 
 class FeatureBuilderModel(Model):
     """Adds the derived inputs to a frame using fitted statistics."""
 
-    def __init__(self, profile: DataFrame, partition_cols: Sequence[str]):
+    def __init__(self, profile: DataFrame, partition_cols: Sequence[str], windows_by_group: bool = True,
+                 fitted_center: tuple[float | None, float | None] | None = None):
         super().__init__()
         self.profile = profile
         self.partition_cols = list(partition_cols)
+        self.windows_by_group = windows_by_group
+        self.fitted_center = fitted_center
+
+    def _centered(self, joined: DataFrame, base: DataFrame, groups: list[str]) -> DataFrame:
+        if self.fitted_center is not None:
+            lat, lon = self.fitted_center
+            return joined.withColumns(
+                {
+                    "centroid_latitude": F.lit(lat).cast("double"),
+                    "centroid_longitude": F.lit(lon).cast("double"),
+                }
+            )
+        center = FT.centroid(base, self.profile, groups)
+        if groups:
+            return joined.join(F.broadcast(center), groups, "left")
+        return joined.crossJoin(F.broadcast(center))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        by = self.partition_cols
-        groups = [c for c in by if c != "site_code"]
+        groups = [c for c in self.partition_cols if c != "site_code"]
+        by = self.partition_cols if self.windows_by_group else ["site_code"]
         keep = [*MODELLING_COLUMNS, *groups]
         base = df.select(*keep)
 
@@ -78,11 +112,7 @@ class FeatureBuilderModel(Model):
         joined = FT.climatology_from_profile(windowed.join(profile, "site_code", "left")).withColumns(
             FT.geo_columns()
         )
-        center = FT.centroid(base, self.profile, groups)
-        located = (joined.join(F.broadcast(center), groups, "left") if groups else joined.crossJoin(
-            F.broadcast(center)
-        ))
-        located = located.withColumn(
+        located = self._centered(joined, base, groups).withColumn(
             "distance_from_centroid",
             F.sqrt(
                 F.pow(F.col("site_latitude") - F.col("centroid_latitude"), 2)

@@ -30,15 +30,19 @@ def _range_counts() -> list:
     return [F.count_if(out_of_range(m)).alias(name) for name, m in _RANGE_COUNTS.items()]
 
 
-def quality_check(readings: DataFrame) -> DataFrame:
+def quality_check(readings: DataFrame, ignore_sentinel: bool = False) -> DataFrame:
     """Impossible-value counts and ranges over rows with discharge or gage height.
 
     NaN counts as NULL. A row is used where discharge <> -999 or gage_height
-    <> -999 under SQL NULL logic. -999 counts as negative or extreme and can
-    be the minimum.
+    <> -999 under SQL NULL logic. By default -999 counts as negative or
+    extreme and can be the minimum; with ``ignore_sentinel`` the marker is
+    read as missing in every measure, so only real values are counted and
+    ranged.
     """
     df = readings.withColumns({m: nan_to_null(m) for m in MEASURES})
     used = df.filter((F.col("discharge") != SENTINEL) | (F.col("gage_height") != SENTINEL))
+    if ignore_sentinel:
+        used = used.withColumns({m: F.when(F.col(m) != SENTINEL, F.col(m)) for m in MEASURES})
     return used.agg(
         *_range_counts(),
         F.max("discharge").alias("max_discharge"),
@@ -258,6 +262,23 @@ SELECT count_if(discharge < 0) AS negative_discharge, count_if(gage_height < 0)
 FROM r WHERE discharge <> -999 OR gage_height <> -999
 """
 
+# DuckDB statement of quality_check with the -999 marker read as missing.
+QUALITY_CHECK_WITHOUT_MARKERS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN isnan(discharge) OR discharge = -999 THEN NULL ELSE discharge END AS discharge,
+         CASE WHEN isnan(gage_height) OR gage_height = -999 THEN NULL ELSE gage_height END AS gage_height,
+         CASE WHEN isnan(temperature) OR temperature = -999 THEN NULL ELSE temperature END AS temperature,
+         CASE WHEN isnan(dissolved_oxygen) OR dissolved_oxygen = -999 THEN NULL ELSE dissolved_oxygen END
+           AS dissolved_oxygen
+  FROM waterdata)
+SELECT count_if(discharge < 0) AS negative_discharge, count_if(gage_height < 0) AS negative_gage,
+       count_if(temperature < -50 OR temperature > 50) AS extreme_temp,
+       count_if(dissolved_oxygen < 0 OR dissolved_oxygen > 50) AS extreme_do,
+       max(discharge) AS max_discharge, min(discharge) AS min_discharge,
+       max(gage_height) AS max_gage_height, min(gage_height) AS min_gage_height
+FROM r WHERE discharge IS NOT NULL OR gage_height IS NOT NULL
+"""
+
 DUPLICATE_COUNT_SQL = """
 SELECT (SELECT count(*) FROM waterdata)
      - (SELECT count(*) FROM (SELECT DISTINCT site_code, date FROM waterdata)) AS dupe_records

@@ -60,6 +60,11 @@ def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.quality_check(_raw(spark, data_dir))
 
 
+def quality_check_without_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality check with the -999 marker read as missing rather than as a value."""
+    return P.quality_check(_raw(spark, data_dir), ignore_sentinel=True)
+
+
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.duplicate_count(_raw(spark, data_dir))
 

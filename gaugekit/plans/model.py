@@ -97,13 +97,46 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                   for h in result.history], ML.HISTORY_SCHEMA)
 
 
-def build_training_dataset(frame: DataFrame) -> DataFrame:
-    """Split, features with train-split statistics, imputation; one frame with a split column."""
+def build_training_dataset(frame: DataFrame, windows_by_split: bool = True,
+                           fitted_centroid: bool = False) -> DataFrame:
+    """Split, features with train-split statistics, imputation; one frame with a split column.
+
+    By default the row windows run per split and site, and each split's
+    distances are measured from its own centroid. ``windows_by_split=False``
+    computes the windows per site over all splits, before the draw, so a
+    validation row's lag looks back one reading; ``fitted_centroid=True``
+    measures every split from the train split's centroid.
+    """
     splits = materialize(SP.split_balanced(frame, test_year=TEST_YEAR))
-    model = FE.FeatureBuilder(partition_cols=("split", "site_code")).fit(splits.filter(F.col("split") == "train"))
+    builder = FE.FeatureBuilder(partition_cols=("split", "site_code"), windows_by_group=windows_by_split,
+                                fitted_centroid=fitted_centroid)
+    model = builder.fit(splits.filter(F.col("split") == "train"))
     return FE.impute_features(model.transform(splits))
 
 
+def windows_before_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready rows with row windows computed per site before the split is drawn."""
+    return build_training_dataset(_frame(spark, data_dir), windows_by_split=False)
+
+
+def fitted_centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split row's distance from the train split's row-weighted centroid.
+
+    The default features measure each split from its own centroid, so one
+    site's distance differs between splits; here all splits share the
+    fitted one.
+    """
+    splits = materialize(SP.split_balanced(_frame(spark, data_dir), test_year=TEST_YEAR))
+    train = splits.filter(F.col("split") == "train")
+    stats = FT.fit_site_stats(train)
+    positions = splits.select("site_code", "date", "split").join(
+        stats.select("site_code", "site_latitude", "site_longitude"), "site_code", "left"
+    )
+    out = FT.with_centroid_distance(positions, FT.centroid(train, stats))
+    return out.select("site_code", "date", "split", "centroid_latitude", "centroid_longitude",
+                      "distance_from_centroid")
+
+
 def _write_training_dataset(spark: SparkSession, data_dir: str) -> str:
     path = os.path.join(new_run_dir(spark, "training_dataset"), "features")
     writers.write_features(build_training_dataset(_frame(spark, data_dir)), path)

@@ -17,6 +17,7 @@ CASES = [
     (J.dedupe_readings, C.DEDUPE_READINGS_SQL, False),
     (J.clean_dataset, C.CLEAN_DATASET_SQL, False),
     (J.quality_check, P.QUALITY_CHECK_SQL, False),
+    (J.quality_check_without_markers, P.QUALITY_CHECK_WITHOUT_MARKERS_SQL, False),
     (J.duplicate_count, P.DUPLICATE_COUNT_SQL, False),
     (J.missing_patterns, P.MISSING_PATTERNS_SQL, True),
     (J.sentinel_audit, P.SENTINEL_AUDIT_SQL, False),
