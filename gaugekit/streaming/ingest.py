@@ -194,3 +194,17 @@ def start_payload_stream(spark: SparkSession, landing_dir: str, store: StreamSto
 def stream_added_readings(store: StreamStore) -> DataFrame:
     """The rows the stream has added so far, one per site-day."""
     return current_readings(store.offers())
+
+
+def stream_failed_requests(store: StreamStore) -> DataFrame:
+    """The requests the stream has quarantined so far, with their reasons.
+
+    A copy of a request may land in a later batch than the first; copies are
+    equal rows, so one is kept per request.
+    """
+    return store.failed().dropDuplicates(["request_id"])
+
+
+def stream_added_sites(store: StreamStore) -> DataFrame:
+    """The sites the stream has added so far; sites stored before it started always win."""
+    return store.added_sites()
