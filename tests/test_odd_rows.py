@@ -12,6 +12,7 @@ from gaugekit.plans import ingest as J
 from tests.conftest import compare_with_sql
 from tests.test_cleaning_oracle import CASES as CLEANING_CASES
 from tests.test_features_oracle import CASES as FEATURE_CASES
+from tests import test_payloads as P
 from tests.test_payloads import brute_pivot, brute_readings
 
 
@@ -33,3 +34,17 @@ def test_copied_requests_are_read_once(spark, odd_dir):
     got = J.daily_pivot(spark, odd_dir).collect()
     assert len(got) == len(want)
     assert {(r["request_id"], r["date"]) for r in got} == {(w["request_id"], w["date"]) for w in want}
+
+
+@pytest.fixture(scope="module")
+def odd_landed(odd_dir):
+    df = pd.read_parquet(os.path.join(odd_dir, "payloads.parquet"))
+    return df.drop_duplicates(subset=["request_id"]).to_dict("records")
+
+
+@pytest.mark.parametrize("check", [P.test_parameter_catalog, P.test_complete_readings, P.test_validate_records,
+                                   P.test_parse_instant_values, P.test_parse_daily_values,
+                                   P.test_parse_sites_first_occurrence],
+                         ids=lambda f: f.__name__.removeprefix("test_"))
+def test_payload_check_on_odd_rows(spark, odd_dir, odd_landed, check):
+    check(spark, odd_dir, odd_landed)

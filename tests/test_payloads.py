@@ -188,3 +188,39 @@ def test_rerun_after_append_adds_nothing(spark, sf_dir, tmp_path):
     assert store.sitelocations().count() == tables.sitelocations(spark, sf_dir).count() + n_sites
     summary = {(r["level"]): r for r in first.summary.filter("level = 'all'").collect()}
     assert summary["all"]["added"] == n_added
+
+
+def test_parameter_catalog(spark, sf_dir, landed):
+    first = {}
+    for p in sorted(landed, key=lambda p: (p["fetched_at"], p["request_id"])):
+        if p["site_code"] is None:
+            continue
+        for s in _series(p) or []:
+            variable = s.get("variable") or {}
+            code = (variable.get("variableCode") or [{}])[0].get("value")
+            first.setdefault((p["site_code"], code), (p["site_code"], code, variable.get("variableDescription")))
+    got = [tuple(r) for r in J.parameter_catalog(spark, sf_dir).collect()]
+    assert_rows_match(got, list(first.values()))
+
+
+def test_complete_readings(spark, sf_dir, landed):
+    keep = {"iv": {"00060", "00065", "63160"}, "dv": {"80154", "80155"}}
+    want = []
+    for service, codes in keep.items():
+        for r in brute_readings(landed, service):
+            if r["parameter_code"] in codes:
+                want.append((r["request_id"], r["series_pos"], r["value_pos"], r["site_code"], r["date"],
+                             r["datetime"] if service == "iv" else None, r["parameter_code"], r["parameter_name"],
+                             r["value"]))
+    got = J.complete_readings(spark, sf_dir)
+    assert got.columns == ["request_id", "series_pos", "value_pos", "site_code", "date", "datetime",
+                           "parameter_code", "parameter_name", "value"]
+    assert_rows_match(rows_of([r.asDict() for r in got.collect()], got.columns), want)
+
+
+def test_validate_records(spark, sf_dir, landed):
+    days = brute_pivot(brute_readings(landed, "iv"))
+    fields = ["site_code", "date", *CODES.values()]
+    want = [(f, sum(1 for d in days if d[f] is None), len(days)) for f in fields]
+    got = [tuple(r) for r in J.validate_records(spark, sf_dir).collect()]
+    assert got == want
