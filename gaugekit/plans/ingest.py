@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gaugekit.operators import ingest as IN
 from gaugekit.schemas import PARAMETER_CODES
-from gaugekit.session import new_run_dir
+from gaugekit.session import materialize, new_run_dir
 from gaugekit.sources import fetch as FE
 from gaugekit.sources import payloads as PL
 from gaugekit.sources import tables
@@ -46,8 +46,9 @@ def load_payloads(payloads: DataFrame, store: GaugeStore, only_sites: DataFrame
     ``only_sites`` (a ``site_code`` column) and the inclusive days ``first`` to
     ``last`` restrict what is loaded.
     """
-    days = pivoted_days(payloads)
-    listed = PL.parse_sites(payloads)
+    parsed = materialize(PL.parse_payloads(payloads))
+    days = pivoted_days(parsed)
+    listed = PL.parse_sites(parsed)
     if first is not None:
         days = days.filter(F.col("date") >= F.lit(first).cast("date"))
     if last is not None:
@@ -56,7 +57,7 @@ def load_payloads(payloads: DataFrame, store: GaugeStore, only_sites: DataFrame
         days = days.join(F.broadcast(only_sites.select("site_code")), "site_code", "left_semi")
         listed = listed.join(F.broadcast(only_sites.select("site_code")), "site_code", "left_semi")
     with store.writer():
-        failed = store.stage(PL.failed_requests(payloads), "failed_requests")
+        failed = store.stage(PL.failed_requests(parsed), "failed_requests")
         offered = store.stage(IN.offered_readings(days), "offered")
         added = store.stage(IN.insert_readings(offered, store.waterdata()), "added")
         new_sites = store.stage(IN.insert_sites(listed, store.sitelocations()), "new_sites")
@@ -119,7 +120,7 @@ def insert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the new site-days of the pivoted payloads and returns them with their ids."""
     store = _store(spark, data_dir, "insert_readings")
     with store.writer():
-        offered = IN.offered_readings(pivoted_days(_payloads(spark, data_dir)))
+        offered = store.stage(IN.offered_readings(pivoted_days(_payloads(spark, data_dir))), "offered")
         added = store.stage(IN.insert_readings(offered, store.waterdata()), "added")
         store.append_readings(added)
     return added

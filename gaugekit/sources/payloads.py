@@ -61,11 +61,38 @@ def failure_reason() -> Column:
     )
 
 
+REASON = "_reason"
+TIME_SERIES = "_time_series"
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Every landed row parsed once: its columns but the body, its failure reason and its series.
+
+    A load that needs failures, readings and site listings keeps this frame
+    (see ``session.materialize``) and hands it to each of them, so each body
+    is parsed once rather than once per result. Every function here accepts
+    either landed rows or this frame.
+    """
+    parsed = parse_body(payloads)
+    return parsed.select(
+        *[c for c in payloads.columns if c != "body"], failure_reason().alias(REASON),
+        _time_series().alias(TIME_SERIES),
+    )
+
+
+def _is_parsed(payloads: DataFrame) -> bool:
+    return TIME_SERIES in payloads.columns
+
+
 def failed_requests(payloads: DataFrame) -> DataFrame:
     """One row per unusable request with the first reason that applies."""
-    reasons = parse_body(payloads).select(
-        "request_id", "service", "state", "site_code", "status", failure_reason().alias("reason")
-    )
+    if _is_parsed(payloads):
+        reasons = payloads.select("request_id", "service", "state", "site_code", "status",
+                                  F.col(REASON).alias("reason"))
+    else:
+        reasons = parse_body(payloads).select(
+            "request_id", "service", "state", "site_code", "status", failure_reason().alias("reason")
+        )
     failed = reasons.filter(F.col("reason").isNotNull())
     return failed.groupBy("request_id").agg(
         *[F.first(c).alias(c) for c in ("service", "state", "site_code", "status", "reason")]
@@ -73,15 +100,17 @@ def failed_requests(payloads: DataFrame) -> DataFrame:
 
 
 def usable(payloads: DataFrame) -> DataFrame:
-    """Successful requests whose body parses with a ``value.timeSeries`` array."""
+    """Successful requests whose body parses with a ``value.timeSeries`` array (possibly empty)."""
+    if _is_parsed(payloads):
+        return payloads.filter(F.col(REASON).isNull() | (F.col(REASON) == "empty"))
     parsed = parse_body(payloads.filter((F.col("status") == 200) & F.col("body").isNotNull()))
-    return parsed.filter(_is_json() & _time_series().isNotNull())
+    return parsed.filter(_is_json() & _time_series().isNotNull()).withColumn(TIME_SERIES, _time_series())
 
 
 def series(payloads: DataFrame) -> DataFrame:
     """One row per series of every usable payload, with its position in the body."""
     rows = usable(payloads)
-    return rows.select(*_REQUEST, F.posexplode(_time_series()).alias("series_pos", "_s"))
+    return rows.select(*_REQUEST, F.posexplode(TIME_SERIES).alias("series_pos", "_s"))
 
 
 def _reading_value(text: Column) -> Column:

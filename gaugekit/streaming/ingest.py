@@ -139,7 +139,7 @@ def load_batch(store: StreamStore, batch: DataFrame, batch_id: int) -> None:
     Everything read from the log is limited to batches below ``batch_id``, so
     a replay of the same batch writes the same folders again.
     """
-    batch = batch.persist()
+    batch = PL.parse_payloads(batch).persist()
     earlier = store.offers(before=batch_id)
     PL.failed_requests(batch).write.mode("overwrite").parquet(os.path.join(store.failed_dir, f"batch={batch_id}"))
 
