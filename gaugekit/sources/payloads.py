@@ -24,8 +24,24 @@ _PARSE_SCHEMA = T.StructType([*BODY.fields, T.StructField(CORRUPT, T.StringType(
 _REQUEST = ["request_id", "service", "state", "site_code", "fetched_at"]
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Landed rows spread so that bodies parse in as many tasks as the cluster runs at once.
+
+    Parsing is the costly step of every payload job. A table of fewer files
+    than task slots scans in few tasks, so its rows are first spread
+    round-robin; a table of many files already scans in parallel and is left
+    as it is, since moving bodies through a shuffle would cost more than it
+    saves.
+    """
+    slots = payloads.sparkSession.sparkContext.defaultParallelism
+    if len(payloads.inputFiles()) >= slots:
+        return payloads
+    return payloads.repartition(slots)
+
+
 def parse_body(payloads: DataFrame) -> DataFrame:
     """Adds ``_json``, the parsed body (NULL when there is no body)."""
+    payloads = spread_for_parsing(payloads)
     return payloads.withColumn(
         "_json", F.from_json("body", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     )
