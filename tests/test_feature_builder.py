@@ -101,6 +101,22 @@ def test_every_window_is_partitioned_by_site(featured):
         assert re.search(r"\], \[site_code#\d+\], \[date#\d+ ASC", args), args
 
 
+def _wide_exchanges(plan):
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]: (.*?)\nArguments: (.*?)\n", plan)
+    wide = [e for e in exchanges if "gage_height#" in e[1] and "temperature#" in e[1]
+            and not e[2].startswith("SinglePartition")]
+    return [e for e in wide if int(e[0]) > 5], exchanges
+
+
+def test_split_frame_is_shuffled_once(spark, sf_dir):
+    from gaugekit.operators import split as SP
+
+    splits = materialize(SP.split_balanced(CJ._frame(spark, sf_dir)))
+    model = FE.FeatureBuilder(partition_cols=("split", "site_code")).fit(splits.filter("split = 'train'"))
+    big, exchanges = _wide_exchanges(_formatted_plan(model.transform(splits)))
+    assert len(big) == 1, exchanges
+
+
 def test_wide_frame_is_shuffled_once(spark, sf_dir):
     frame = materialize(CJ._frame(spark, sf_dir))
     plan = _formatted_plan(FE.create_features(frame, FT.training_rows(frame)))
