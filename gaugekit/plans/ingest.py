@@ -54,8 +54,11 @@ def load_payloads(payloads: DataFrame, store: GaugeStore, only_sites: DataFrame
     if last is not None:
         days = days.filter(F.col("date") <= F.lit(last).cast("date"))
     if only_sites is not None:
-        days = days.join(F.broadcast(only_sites.select("site_code")), "site_code", "left_semi")
-        listed = listed.join(F.broadcast(only_sites.select("site_code")), "site_code", "left_semi")
+        keys = only_sites.select("site_code").distinct()
+        if keys.count() <= IN.BROADCAST_KEYS_LIMIT:
+            keys = F.broadcast(keys)
+        days = days.join(keys, "site_code", "left_semi")
+        listed = listed.join(keys, "site_code", "left_semi")
     with store.writer():
         failed = store.stage(PL.failed_requests(parsed), "failed_requests")
         offered = store.stage(IN.offered_readings(days), "offered")
