@@ -44,7 +44,8 @@ def odd_landed(odd_dir):
 
 @pytest.mark.parametrize("check", [P.test_parameter_catalog, P.test_complete_readings, P.test_validate_records,
                                    P.test_parse_instant_values, P.test_parse_daily_values,
-                                   P.test_parse_sites_first_occurrence],
+                                   P.test_parse_sites_first_occurrence, P.test_ingest_summary,
+                                   P.test_ingest_adds_only_new_days_in_arrival_order],
                          ids=lambda f: f.__name__.removeprefix("test_"))
 def test_payload_check_on_odd_rows(spark, odd_dir, odd_landed, check):
     check(spark, odd_dir, odd_landed)

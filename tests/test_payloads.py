@@ -224,3 +224,23 @@ def test_validate_records(spark, sf_dir, landed):
     want = [(f, sum(1 for d in days if d[f] is None), len(days)) for f in fields]
     got = [tuple(r) for r in J.validate_records(spark, sf_dir).collect()]
     assert got == want
+
+
+def test_ingest_summary(spark, sf_dir, landed):
+    stored = pd.read_parquet(os.path.join(sf_dir, "waterdata.parquet"))
+    keys = set(zip(stored["site_code"], stored["date"].map(lambda d: pd.Timestamp(d).date())))
+    offered = {(d["site_code"], d["date"]) for d in brute_pivot(brute_readings(landed, "iv"))}
+    added = {k for k in offered if k not in keys}
+    sites = pd.read_parquet(os.path.join(sf_dir, "sitelocations.parquet"))
+    state = dict(zip(sites["site_code"], sites["state"]))
+    for r in J.parse_sites(spark, sf_dir).collect():
+        state.setdefault(r["site_code"], r["state"])
+    groups: dict[tuple, list] = {}
+    for site, day in offered:
+        st = state.get(site)
+        for key in (("site_year", st, site, day.year), ("site", st, site, None), ("state", st, None, None),
+                    ("all", None, None, None)):
+            groups.setdefault(key, []).append((site, (site, day) in added))
+    want = [(*k, len(v), sum(a for _, a in v), len({s for s, a in v if a})) for k, v in groups.items()]
+    got = [tuple(r) for r in J.ingest_summary(spark, sf_dir).collect()]
+    assert_rows_match(got, want)
