@@ -37,7 +37,8 @@ def spark():
             "spark.driver.memory": "4g",
         },
     )
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
