@@ -4,10 +4,9 @@
 every year before the test year. The draw is by a seeded 64-bit hash of the
 row key, so it is repeatable and independent of partitioning and row order.
 
-It never ranks a whole year in one task: rows fall into hash buckets per
-year (1,024, or more for years over a billion rows; the bucket is the hash's
-top bits, so bucket order agrees with hash order), bucket sizes are counted
-(a table of years x buckets),
+It never ranks a whole year in one task: rows fall into 2 ** 20 hash buckets
+per year (the bucket is the hash's top bits, so bucket order agrees with hash
+order), bucket sizes are counted (a table of at most years x 2 ** 20 rows),
 their running totals say how many rows each bucket may still give, and the
 rank that decides runs only within a (year, bucket) group.
 """
@@ -19,7 +18,10 @@ from pyspark.sql import functions as F
 
 from gaugekit.operators.frame import MODELLING_FRAME_SQL
 
-BUCKET_BITS = 10
+# 2 ** 20 buckets per year: a (year, bucket) ranking group stays near 100,000
+# rows even for a year of 10**11 readings, and the bucket-size table holds
+# at most a million rows per year, however many readings there are.
+BUCKET_BITS = 20
 
 
 def split_by_year(frame: DataFrame, train_through: int = 2022, validation_year: int = 2023,
@@ -42,36 +44,17 @@ def draw_hash(seed: int = 42) -> F.Column:
     return F.xxhash64(F.lit(seed), F.col("site_code"), F.col("date"))
 
 
-BUCKET_ROWS = 1 << 20
-MAX_BUCKET_BITS = 20
-
-
-def bucket_bits(largest_year: int, target_rows: int = BUCKET_ROWS) -> int:
-    """Hash bits per year so that a (year, bucket) group holds about ``target_rows`` rows at most.
-
-    At least ``BUCKET_BITS`` (1,024 buckets); at most ``MAX_BUCKET_BITS``, so
-    the bucket-size table stays at a million rows per year.
-    """
-    need = (max(1, -(-largest_year // target_rows)) - 1).bit_length()
-    return min(MAX_BUCKET_BITS, max(BUCKET_BITS, need))
-
-
 def split_balanced(frame: DataFrame, test_year: int = 2024, fraction: float = 0.15,
-                   seed: int = 42, bits: int | None = None) -> DataFrame:
+                   seed: int = 42, bits: int = BUCKET_BITS) -> DataFrame:
     """Test is ``test_year``; exactly floor(fraction * n_y) of each earlier year is validation.
 
     Later years are dropped. The rest of each earlier year is train. ``bits``
-    sets the number of hash buckets per year (2 ** bits); by default it grows
-    with the largest year, from a count per year, so no ranking group gets
-    large. The draw is the same for any number of buckets.
+    sets the number of hash buckets per year (2 ** bits); the draw is the
+    same for any number of buckets.
     """
     columns = frame.columns
     year = F.year("date")
     rows = frame.filter(year <= test_year).withColumns({"_year": year, "_h": draw_hash(seed)})
-    if bits is None:
-        # one count per year reaches the driver
-        per_year = rows.filter(F.col("_year") < test_year).groupBy("_year").count()
-        bits = bucket_bits(int(per_year.agg(F.max("count")).first()[0] or 0))
     rows = rows.withColumn("_bucket", F.shiftright("_h", 64 - bits))
 
     earlier = rows.filter(F.col("_year") < test_year)

@@ -58,15 +58,8 @@ def test_draw_does_not_depend_on_partitioning(spark, sf_dir):
     assert first == again
 
 
-def test_bucket_count_grows_with_the_largest_year():
-    assert SP.bucket_bits(0) == SP.BUCKET_BITS
-    assert SP.bucket_bits(1 << 30) == SP.BUCKET_BITS
-    assert SP.bucket_bits((1 << 31) + 1) == 12
-    assert SP.bucket_bits(1 << 50) == SP.MAX_BUCKET_BITS
-
-
 def test_draw_does_not_depend_on_bucket_count(spark, sf_dir):
     frame = CJ._frame(spark, sf_dir)
     first = _keyed(SP.split_balanced(frame))
-    for bits in (1, 4, 16):
+    for bits in (1, 4, 10):
         assert _keyed(SP.split_balanced(frame, bits=bits)) == first
