@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, license_scan, quality_model
+from gaugekit.llm import decontamination, license_scan, mixing, quality_model, quality_rules, sharding
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,23 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return license_scan.licenses(_table(spark, sf_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules' counts and verdict for every document, trusting those labelled good."""
+    good = _table(spark, sf_dir, "labels").where("quality = 1")
+    return quality_rules.judge(_table(spark, sf_dir, "documents"), good)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix by source weights takes of every document."""
+    return mixing.mixture(_table(spark, sf_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document, in shards of near equal bytes."""
+    placed = sharding.assignments(_table(spark, sf_dir, "documents"))
+    return placed.select(
+        *("doc_id", "size", "text_crc32"), F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
