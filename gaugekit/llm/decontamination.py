@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugekit.llm.tokens import TERMS, Words, chunks, map_texts, mix
+from gaugekit.llm.tokens import TERMS, Words, chunks, map_texts, mix, text_column
 
 WINDOW = 10
 BLOCK_PATTERNS = 200_000
@@ -145,13 +145,12 @@ def _search(frame: DataFrame, shared) -> DataFrame:
             "_size": words.counts.astype(np.int32),
         }
 
-    found = "_found array<struct<start:int,stop:int>>, _held array<string>, _size int"
-    searched = map_texts(frame.withColumn("_text", F.col("text")), search, found, text="_text")
-    return searched.withColumns({
-        "_words": F.col("_size"),
-        "_spans": F.concat("_spans", "_found"),
-        "_items": F.array_union("_items", "_held"),
-    }).drop("_found", "_held", "_size")
+    fields = "_found: array<struct<start:int,stop:int>>, _held: array<string>, _size: int"
+    return frame.withColumn("_hits", text_column(search, fields)).withColumns({
+        "_words": F.col("_hits._size"),
+        "_spans": F.concat("_spans", "_hits._found"),
+        "_items": F.array_union("_items", "_hits._held"),
+    }).drop("_hits")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = BLOCK_PATTERNS) -> DataFrame:

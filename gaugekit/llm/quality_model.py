@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugekit.llm.tokens import SPACED, Words, list_column, map_texts, mix, per_text
+from gaugekit.llm.tokens import SPACED, Words, list_column, map_texts, mix, per_text, text_column
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 10_000
@@ -120,8 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> n
     return np.frombuffer(ordered.mapInArrow(learn, "weights binary").first()[0], dtype=np.float32)
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for better texts) of every document."""
+def score_column(docs: DataFrame, weights: np.ndarray) -> Column:
+    """The score of each text, 0 to 1, higher for better texts."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def scores(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
@@ -130,4 +130,14 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         margin = shared.value[BUCKETS] + SCALE * sums / np.maximum(1, np.diff(first))
         return {"score": 1 / (1 + np.exp(-np.clip(margin, -35, 35)))}
 
-    return map_texts(docs.select("doc_id", "text"), scores, "score double")
+    return text_column(scores, "score: double")["score"]
+
+
+def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``score`` of every document."""
+    return docs.select("doc_id", score_column(docs, weights).alias("score"))
+
+
+def accepted(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+    return docs.where(score_column(docs, weights) >= threshold)

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, license_scan, mixing, quality_model, quality_rules, sharding
+from gaugekit.llm import (
+    decontamination,
+    html_extraction,
+    license_scan,
+    mixing,
+    near_duplicates,
+    paragraph_dedup,
+    quality_model,
+    quality_rules,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -17,11 +27,15 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def learnt_quality(spark: SparkSession, sf_dir: str):
+    """Weights of the quality classifier, from the labels that are not held out."""
+    labels = _table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.fit(_table(spark, sf_dir, "documents"), labels)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality classifier's score of every document, learnt from the labels that are not held out."""
-    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
-    weights = quality_model.fit(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
-    scored = quality_model.score(docs, weights)
+    scored = quality_model.score(_table(spark, sf_dir, "documents"), learnt_quality(spark, sf_dir))
     predicted = (F.col("score") >= quality_model.THRESHOLD).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -54,3 +68,19 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         *("doc_id", "size", "text_crc32"), F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and its number of similar documents."""
+    return near_duplicates.duplicate_classes(_table(spark, sf_dir, "documents"))
+
+
+def shared_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every paragraph that other paragraphs repeat or nearly repeat, with its class."""
+    return paragraph_dedup.repeated_paragraphs(_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_extraction.extract(_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -13,7 +13,8 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Texts are taken together up to this size; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
@@ -172,6 +173,22 @@ def map_texts(
     return docs.mapInArrow(work, ", ".join([*fields, added]))
 
 
+def text_column(compute: Callable[[np.ndarray, np.ndarray], dict[str, object]], fields: str, text: str = "text") -> Column:
+    """A struct of what ``compute`` returns for each text, beside the columns that a frame has."""
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def run(texts: pa.Array) -> pa.Array:
+        parts = []
+        for _, _, data, bounds in chunks(texts):
+            columns = compute(data, bounds)
+            parts.append(pa.StructArray.from_arrays(
+                [v if isinstance(v, pa.Array) else pa.array(v) for v in columns.values()], list(columns)
+            ))
+        return pa.concat_arrays(parts) if parts else pa.nulls(0)
+
+    return run(text)
+
+
 def list_column(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and each row's first position."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
