@@ -15,6 +15,7 @@ from gaugekit.llm import (
     quality_model,
     quality_rules,
     sharding,
+    substring_dedup,
 )
 
 
@@ -84,3 +85,10 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_extraction.extract(_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier strings, and a digest of the rest."""
+    cut = substring_dedup.without_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
