@@ -8,10 +8,11 @@ has an anchor, the smallest hash among its runs of ``RUN`` bytes; neighbouring s
 share anchors, and equal strings have equal ones. A stretch is all strings of one
 anchor. A stretch whose anchor is unique cannot repeat. One that equals an earlier
 stretch repeats whole. What is left are the edges of repeated passages. These go to
-shards of bounded size: each builds a suffix array, refining groups by prefix
+shards of bounded size, by anchor: each builds a suffix array, refining groups by prefix
 doubling as Larsson and Sadakane do until ``LENGTH`` bytes are compared, and returns
-its distinct strings. Shards are merged in hash order, by binary search for each
-string's first place.
+the places of strings it has seen before. An anchor too frequent for one shard is
+split; its strings are merged in hash order, by binary search for each one's first
+place.
 
 Null texts are empty. Rows that repeat an id count as one document: neither is earlier.
 """
@@ -30,8 +31,11 @@ from gaugekit.llm.frames import join_small
 from gaugekit.llm.tokens import RollingHash, chunks
 
 LENGTH = 100
-RUN = 20
-SHARD_BYTES = 1 << 21
+# Long enough that runs of common words are rarely anchors of different strings.
+RUN = 32
+SHARD_BYTES = 1 << 19
+# Texts are cut so many at a time, to hold few copies of their bytes.
+ROWS = 500
 
 
 def _take(ids: pa.Array, rows: np.ndarray) -> pa.Array:
@@ -96,8 +100,10 @@ def suffix_groups(text: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np
         order[slots], sorted_keys, known = held[by], keys[by], known + step
 
 
-def _shard(ids: np.ndarray, at: np.ndarray, n: np.ndarray, pieces: list[bytes]) -> pa.RecordBatch:
-    """The first place of every distinct string of a shard, and with ``later`` set, its other places."""
+def _shard(held: list[tuple[int, int, int, int, bytes]], split: set[int]) -> pa.RecordBatch:
+    """The places of a shard's strings that are not their first one, and all places of ``split`` anchors' strings."""
+    ids, at, n, anchor = (np.array(x, dtype=np.int64) for x in list(zip(*held, strict=True))[:4])
+    pieces = [row[4] for row in held]
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     offset = np.concatenate([[0], np.cumsum([len(p) for p in pieces])[:-1]])
     piece = np.repeat(np.arange(len(n)), n)
@@ -105,29 +111,33 @@ def _shard(ids: np.ndarray, at: np.ndarray, n: np.ndarray, pieces: list[bytes])
     start, place, doc = offset[piece] + inside, at[piece] + inside, ids[piece]
     _, rank = suffix_groups(text)
     by = np.lexsort((place, doc, rank[start]))
-    group = rank[start][by]
-    later = np.append(False, group[1:] == group[:-1])
+    start, place, doc, piece = start[by], place[by], doc[by], piece[by]
+    opens = np.append(True, np.diff(rank[start]) != 0)
+    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
     # The same place in a repeated row is not later than itself.
-    same = np.append(False, (doc[by][1:] == doc[by][:-1]) & (place[by][1:] == place[by][:-1]))
-    code = RollingHash(text).of(start[by], start[by] + LENGTH).view(np.int64)
-    kept = ~(later & same)
+    later = (doc != doc[first]) | (place != place[first])
+    kept = later | np.isin(anchor[piece], list(split))
+    code = RollingHash(text).of(start[kept], start[kept] + LENGTH).view(np.int64)
     return pa.RecordBatch.from_pydict({
-        "id": doc[by][kept], "at": place[by][kept].astype(np.int32), "code": code[kept], "later": later[kept],
+        "id": doc[kept], "at": place[kept].astype(np.int32), "code": code, "later": later[kept],
     })
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[int, int, int, bytes]] = []
-    size = 0
+    """Shards of pieces in anchor order; an anchor with more pieces than a shard holds is split."""
+    held: list[tuple[int, int, int, int, bytes]] = []
+    size, split = 0, set()
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("id", "at", "n", "piece")), strict=True):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("id", "at", "n", "anchor", "piece")), strict=True):
+            same = bool(held) and held[-1][3] == row[3]
+            if size >= SHARD_BYTES * (2 if same else 1):
+                carried = {row[3]} if same else set()
+                yield _shard(held, split | carried)
+                held, size, split = [], 0, carried
             held.append(row)
-            size += len(row[3])
-            if size >= SHARD_BYTES:
-                yield _shard(*(np.array(x, dtype=np.int64) for x in list(zip(*held, strict=True))[:3]), [r[3] for r in held])
-                held, size = [], 0
+            size += len(row[4])
     if held:
-        yield _shard(*(np.array(x, dtype=np.int64) for x in list(zip(*held, strict=True))[:3]), [r[3] for r in held])
+        yield _shard(held, split)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,22 +152,22 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if code[0] == last:
             run = int(np.searchsorted(code, last, side="right"))
             begin_id[:run], begin_at[:run] = doc, place
-        later = (ids != begin_id) | (at != begin_at)
+        later = batch.column("later").to_numpy(zero_copy_only=False) | (ids != begin_id) | (at != begin_at)
         last, doc, place = code[-1], begin_id[-1], begin_at[-1]
         yield pa.RecordBatch.from_pydict({"id": ids[later], "at": at[later], "n": np.ones(int(later.sum()), np.int32)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted stretch."""
-    for batch in batches:
+    for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, len(whole), ROWS)):
         rows = []
         for number, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "wanted")), strict=True):
             data = (text or "").encode()
-            rows += [(number, w["at"], w["n"], data[w["at"] : w["at"] + w["n"] + LENGTH - 1]) for w in wanted]
-        whole = [r for r in rows if len(r[3]) == r[2] + LENGTH - 1]
-        columns = list(zip(*whole, strict=True)) or [[], [], [], []]
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "at", "n", "piece"])
+            rows += [(number, w["at"], w["n"], w["anchor"], data[w["at"] : w["at"] + w["n"] + LENGTH - 1]) for w in wanted]
+        whole = [r for r in rows if len(r[4]) == r[2] + LENGTH - 1]
+        columns = list(zip(*whole, strict=True)) or [[]] * 5
+        kinds = {"id": pa.int64(), "at": pa.int32(), "n": pa.int32(), "anchor": pa.int64(), "piece": pa.binary()}
+        yield pa.RecordBatch.from_pydict({k: pa.array(c, kind) for c, (k, kind) in zip(columns, kinds.items(), strict=True)})
 
 
 def _joined_spans(places: pa.Array) -> pa.Array:
@@ -178,24 +188,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id`` and ``spans`` (byte ranges to remove) of every document that repeats something earlier."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     stretches = texts.mapInArrow(_stretches, "doc_id long, at int, n int, anchor long, code long")
-    anchors = stretches.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), (F.min("code") != F.max("code")).alias("mixed")
-    ).where("times > 1").select("anchor", "mixed")
-    place = F.struct("doc_id", "at")
+    anchors = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    place, alike = F.struct("doc_id", "at"), Window.partitionBy("anchor")
     first = F.min(place).over(Window.partitionBy("anchor", "code"))
-    found = stretches.join(anchors, "anchor").select(F.col("doc_id").alias("id"), "at", "n", "mixed", (place != first).alias("later"))
+    mixed = F.min("code").over(alike) != F.max("code").over(alike)
+    found = stretches.join(anchors, "anchor").select(
+        F.col("doc_id").alias("id"), "at", "n", "anchor", mixed.alias("mixed"), (place != first).alias("later")
+    )
     found = found.where("later or mixed").checkpoint()
 
-    edges = found.where("not later").groupBy("id").agg(F.collect_set(F.struct("at", "n")).alias("wanted"))
+    edges = found.where("not later").groupBy("id").agg(F.collect_set(F.struct("at", "n", "anchor")).alias("wanted"))
     size = found.where("not later").agg(F.sum(F.col("n") + LENGTH)).first()[0] or 0
     pieces = join_small(texts, edges.checkpoint(), F.col("doc_id") == F.col("id")).select("id", "text", "wanted")
-    pieces = pieces.mapInArrow(_cut, "id long, at int, n int, piece binary")
-    spread = pieces.repartition(max(1, -(-size // (4 * SHARD_BYTES))), "id", "at")
-    strings = spread.mapInArrow(_shards, "id long, at int, code long, later boolean").checkpoint()
-    ordered = strings.where("not later").repartition("code").sortWithinPartitions("code", "id", "at")
-    merged = ordered.select("id", "at", "code").mapInArrow(_merge, "id long, at int, n int")
-
-    places = found.where("later").select("id", "at", "n").union(strings.where("later").select("id", "at", F.lit(1))).union(merged)
+    pieces = pieces.mapInArrow(_cut, "id long, at int, n int, anchor long, piece binary")
+    spread = pieces.repartition(max(1, -(-size // (4 * SHARD_BYTES))), "anchor").sortWithinPartitions("anchor")
+    strings = spread.mapInArrow(_shards, "id long, at int, code long, later boolean")
+    merged = strings.repartition("code").sortWithinPartitions("code", "id", "at").mapInArrow(_merge, "id long, at int, n int")
+    places = found.where("later").select("id", "at", "n").union(merged)
     joined = F.arrow_udf(_joined_spans, "array<struct<start:int,stop:int>>")
     return places.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("places")).select(
         "id", joined("places").alias("spans")
@@ -203,6 +212,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    parts = [_cut_out(texts.slice(i, ROWS), spans.slice(i, ROWS)) for i in range(0, len(texts), ROWS)]
+    return pa.concat_arrays(parts)
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed, counts = [], [], []
     for text, held in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
         data, at, parts, gone, number = (text or "").encode(), 0, [], 0, 0
