@@ -33,7 +33,7 @@ def word_count(text: str = "text") -> Column:
 def _odds() -> Column:
     """A document's place in its source's order, from 0 to 1."""
     u = (F.pmod(F.col("_draw"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ratio = (u / (1 - u)) / (F.col("_extra") / (1 - F.col("_extra")))
+    ratio = F.try_divide(u / (1 - u), F.col("_extra") / (1 - F.col("_extra")))
     return ratio / (1 + ratio)
 
 

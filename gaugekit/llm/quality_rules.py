@@ -137,7 +137,7 @@ def judge(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS)
         def total(start: Column, values: Column) -> Column:
             return F.aggregate(values, start, lambda sum_, x: sum_ + F.get(table, _bucket(x)))
 
-        return total(total(F.lit(0.0), codes["words"]), codes["pairs"]) / (F.size(codes["words"]) * 2)
+        return F.try_divide(total(total(F.lit(0.0), codes["words"]), codes["pairs"]), F.size(codes["words"]) * 2)
 
     # A constant of the plan: as a joined column it would be copied into every row.
     digits = ",".join(f"{r:.5f}" for r in ratios(docs, trusted, trusted_rows).first()["ratios"])
