@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugekit.llm.frames import join_small
-from gaugekit.llm.tokens import RollingHash, chunks
+from gaugekit.llm.tokens import RollingHash, bound_batches, chunks
 
 LENGTH = 100
 # Long enough that runs of common words are rarely anchors of different strings.
@@ -186,6 +186,7 @@ def _joined_spans(places: pa.Array) -> pa.Array:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id`` and ``spans`` (byte ranges to remove) of every document that repeats something earlier."""
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     stretches = texts.mapInArrow(_stretches, "doc_id long, at int, n int, anchor long, code long")
     anchors = stretches.groupBy("anchor").count().where("count > 1").select("anchor")

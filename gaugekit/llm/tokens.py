@@ -13,12 +13,15 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are taken together up to this size; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 19
 
+# Spark sends texts to Python in batches of at most so many bytes; each task holds a few copies of one.
+BATCH_BYTES = 8 << 20
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -148,6 +151,11 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         row = stop
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches by bytes: ten thousand rows, the usual limit, can be very long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[np.ndarray, np.ndarray], dict[str, object]],
@@ -158,6 +166,7 @@ def map_texts(
 
     ``compute`` takes the chunk's bytes and byte bounds; ``added`` declares its columns.
     """
+    bound_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c != text]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema]
 
@@ -176,6 +185,8 @@ def map_texts(
 def text_column(compute: Callable[[np.ndarray, np.ndarray], dict[str, object]], fields: str, text: str = "text") -> Column:
     """A struct of what ``compute`` returns for each text, beside the columns that a frame has."""
 
+    bound_batches(SparkSession.active())
+
     @F.arrow_udf(f"struct<{fields}>")
     def run(texts: pa.Array) -> pa.Array:
         parts = []
