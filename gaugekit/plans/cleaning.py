@@ -49,11 +49,28 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean table, partitioned by year, as a new table and read it back."""
-    out = os.path.join(new_run_dir(spark, "clean_dataset"), "waterdata_clean")
+    """Write the clean table, partitioned by year, as a new table, audit it and read it back.
+
+    What each measure lacks is written beside it, as ``missing_summary``.
+    """
+    folder = new_run_dir(spark, "clean_dataset")
+    out = os.path.join(folder, "waterdata_clean")
     C.write_clean_table(_clean(spark, data_dir), out)
     back = spark.read.parquet(out)
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in WATERDATA.fields])
+    clean = back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in WATERDATA.fields])
+    verify_clean(clean)
+    P.missing_summary(clean).write.parquet(os.path.join(folder, "missing_summary"))
+    return clean
+
+
+def verify_clean(clean: DataFrame) -> None:
+    """Raise an error if a clean table still holds markers, values out of range, or a site's day twice."""
+    for audit in (P.sentinel_audit, P.range_audit):
+        found = {name: count for name, count in audit(clean).first().asDict().items() if count}
+        if found:
+            raise ValueError(f"the clean table still holds bad values: {found}")
+    if repeated := P.duplicate_keys(clean, 1).first():
+        raise ValueError(f"the clean table holds a site's day twice: {repeated.site_code}, {repeated.date}")
 
 
 def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:

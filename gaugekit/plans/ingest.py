@@ -146,17 +146,20 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, data_dir: str, states: list[str] | None = None,
-             first_year: int = 2016, last_year: int = 2025) -> DataFrame:
+             first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Every listed site of the states, year by year: fetch (replayed), pivot, store; per site-year report.
 
-    A failed year lands as a failed request and is quarantined; the rest load.
+    Without a first or last year, the landed requests' own range is taken. A
+    failed year lands as a failed request and is quarantined; the rest load.
     """
     landed = _payloads(spark, data_dir)
-    listed = PL.parse_sites(landed)
-    if states:
-        listed = listed.filter(F.col("state").isin(states))
+    listings = landed.filter(F.col("state").isin(states) if states else F.col("state").isNotNull())
+    listed = PL.parse_sites(listings)
+    span = landed.agg(F.min(F.year("start_date")).alias("first"), F.max(F.year("end_date")).alias("last")).first()
+    first_year = first_year or span["first"] or date.today().year
+    last_year = last_year or span["last"] or first_year
     requests = FE.site_year_requests(listed, first_year, last_year, list(PARAMETER_CODES.values()))
-    responses = FE.replay_site_years(requests, landed).unionByName(landed.filter(F.col("state").isNotNull()))
+    responses = FE.replay_site_years(requests, landed).unionByName(listings)
     result = load_payloads(responses, _store(spark, data_dir, "backfill"))
     return result.summary
 

@@ -52,18 +52,12 @@ def _time_series() -> Column:
 
 
 def _is_json() -> Column:
-    """True where the body is well-formed JSON.
+    """True where the whole body is one JSON value.
 
-    A body the parser could not read whole is marked corrupt; only those rows
-    are checked again, since a well-formed body of an unexpected shape is
-    also marked corrupt.
+    Spark's parsers stop at the end of the first value. Inside brackets, text
+    after it is an error or a second element.
     """
-    recheck = F.json_object_keys("body").isNotNull() | F.json_array_length("body").isNotNull()
-    return (
-        F.when(F.col("_json").isNull(), F.lit(False))
-        .when(F.col(f"_json.{CORRUPT}").isNull(), F.lit(True))
-        .otherwise(recheck)
-    )
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False))
 
 
 def failure_reason() -> Column:
@@ -129,9 +123,13 @@ def series(payloads: DataFrame) -> DataFrame:
     return rows.select(*_REQUEST, F.posexplode(TIME_SERIES).alias("series_pos", "_s"))
 
 
+# Java also reads "12d" and "1f" as numbers; a reading's text must be one as it stands.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _reading_value(text: Column) -> Column:
     """The reading as a number, NULL unless it is finite and not the no-data marker."""
-    value = text.try_cast("double")
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))) & (value != F.lit(NO_DATA)), value)
 
 

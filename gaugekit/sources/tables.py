@@ -13,12 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugekit.schemas import TABLE_SCHEMAS
+from gaugekit.sources.store import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     file_path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(file_path) or "://" in data_dir:
+    if "://" in data_dir:
+        return file_path if exists(SparkSession.active(), file_path) else os.path.join(data_dir, name)
+    if os.path.exists(file_path):
         return file_path
     return os.path.join(data_dir, name)
 
