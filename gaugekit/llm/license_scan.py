@@ -14,6 +14,7 @@ Null and empty texts have no words, no labels and score 0.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def phrase_labels(docs: DataFrame, phrases: dict[str, str] | None = None) -> Dat
             "_places": np.diff(first).astype(np.int64),
             "_first": np.where(none, -1, place[0]),
             "_last": np.where(none, -1, place[1]),
-            "_named": held,
+            "_named": pa.array(held, pa.list_(pa.string())),
         }
 
     added = "_words long, _places long, _first long, _last long, _named array<string>"

@@ -203,6 +203,12 @@ def test_licenses(docs, empty):
     assert license_scan.licenses(empty).count() == 0
 
 
+def test_chunks_without_any_license_mix_with_others(spark):
+    rows = [(i, "word " * 130_000 if i < 2 else "mit license") for i in range(4)]
+    found = license_scan.phrase_labels(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [r["_named"] for r in sorted(found)] == [[], [], ["mit"], ["mit"]]
+
+
 def test_pages_of_a_host_give_their_article(spark):
     page = "<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy {0}</div><article><h1>T{0}</h1>" \
            "<p>Same &amp; line<p>Text  {0}<br>more</article><footer>f</footer></body></html>"
