@@ -95,7 +95,9 @@ def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with its ``shard``, from 0; a column of that name is replaced."""
     rows = docs.select(order_key().alias("key"), text_bytes().alias("size")).checkpoint()
     ends, _ = shard_ends(rows, shards)
-    return docs.withColumn("_key", order_key()).withColumn("shard", _range_of(ends, "_key")).drop("_key")
+    # Few bounds are compared in place, so that whole documents need not wait for Python.
+    passed = [(F.col("_key") >= F.lit(int(end))).cast("int") for end in ends]
+    return docs.withColumn("_key", order_key()).withColumn("shard", sum(passed, F.lit(0))).drop("_key")
 
 
 def assignments(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
