@@ -59,4 +59,4 @@ def test_bad_clean_table_is_refused(spark):
 def test_training_needs_validation_rows(spark):
     rows = spark.createDataFrame([([1.0, 2.0], 1.0)] * 20, "features array<double>, label double")
     with pytest.raises(ValueError, match="validation"):
-        mlp.train(rows, rows.limit(0), 2, mlp.MLPConfig(epochs=1), partitions=1)
+        mlp.train(rows, rows.limit(0), 2, mlp.MLPConfig(epochs=1, workers=1))
