@@ -8,6 +8,10 @@ its diagonal (document position less notice position), neighbouring diagonals ar
 merged so that a few inserted or missing words do not split a notice, and a
 candidate counts only if its matches cover ``COVER`` of the notice's words.
 
+Notices of different licenses can differ in one word. A candidate must therefore
+have its notice's version numbers and the same ``VARIANTS`` in the document's own
+words, and of candidates that overlap only the one with the most matched words counts.
+
 Null and empty texts have no words, no labels and score 0.
 """
 
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugekit.llm.tokens import TERMS, Words, list_column, map_texts, per_text
@@ -59,6 +63,18 @@ NOTICES = [
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
 ]
 
+# Words that make another license of a similar notice, as they stand between single spaces.
+VARIANTS = {
+    "noncommercial": "(?:nc|non ?commercial)",
+    "sharealike": "(?:sa|share ?alike)",
+    "noderivatives": "(?:nd|no ?deriv[a-z]*)",
+    "lesser": "gnu (?:lesser|library)",
+    "affero": "affero",
+}
+# A version's zeros decide nothing: 2.0 is also written 2.
+VERSION = "[1-9][0-9]*"
+WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+
 
 def _words(texts: list[str]) -> Words:
     held = [t.encode() for t in texts]
@@ -128,18 +144,56 @@ def notice_spans(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     )
     along = Window.partitionBy("key", "notice").orderBy("diagonal")
     opens = (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK).cast("int")
+    first, last = F.col("diagonal") + F.array_min("positions"), F.col("diagonal") + F.array_max("positions")
     merged = (
         votes.withColumn("place", F.sum(F.coalesce(opens, F.lit(1))).over(along))
         .groupBy("key", "notice", "label", "length", "place")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
-            F.min(F.col("diagonal") + F.array_min("positions")).alias("start"),
-            F.max(F.col("diagonal") + F.array_max("positions") + gram).alias("stop"),
+            F.min(first).alias("start"),
+            F.max(last + gram).alias("stop"),
+            # Where the whole notice stands, with words at its ends that did not match.
+            F.greatest(F.min_by("diagonal", first), F.lit(0)).alias("begin"),
+            (F.max_by("diagonal", last) + F.col("length")).alias("end"),
         )
     )
-    covered = F.array_distinct(F.flatten(F.transform("positions", lambda p: F.sequence(p, p + gram - 1))))
-    cover = F.least(F.lit(1.0), F.size(covered) / F.col("length"))
-    return merged.withColumn("cover", cover).where(F.col("cover") >= COVER).select("key", "label", "start", "stop", "cover")
+    covered = F.size(F.array_distinct(F.flatten(F.transform("positions", lambda p: F.sequence(p, p + gram - 1)))))
+    matched = F.least(covered, "length")
+    likely = merged.withColumn("matched", matched).withColumn("cover", F.col("matched") / F.col("length")).where(F.col("cover") >= COVER)
+    return _best_spans(docs, likely, [text for _, text in table])
+
+
+def _deciding(words: Column) -> tuple[Column, Column]:
+    """The version numbers and the variants that an array of words names."""
+    line = F.concat(F.lit(" "), F.lower(F.array_join(words, " ")), F.lit(" "))
+    named = [F.when(line.rlike(f" {pattern} "), F.lit(name)) for name, pattern in VARIANTS.items()]
+    return F.filter(words, lambda w: w.rlike(f"^{VERSION}$")), F.array_compact(F.array(*named))
+
+
+def _best_spans(docs: DataFrame, likely: DataFrame, notices: list[str]) -> DataFrame:
+    """The candidates whose deciding words stand in the document, without those that overlap a better one."""
+    known = docs.sparkSession.createDataFrame(list(enumerate(notices)), "notice int, wording string")
+    versions, variants = _deciding(F.regexp_extract_all("wording", F.lit(WORD), 0))
+    known = known.select("notice", versions.alias("versions"), variants.alias("variants"))
+    span = F.struct(
+        (-F.col("matched")).alias("rank"), (-F.col("cover")).alias("cover"), "start", "stop", "label", "begin", "end", "versions", "variants"
+    )
+    found = likely.join(F.broadcast(known), "notice").groupBy("key").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    # Rows that repeat an id and a text have one key and the same notices.
+    texts = docs.select("key", "text").join(found, "key").dropDuplicates(["key"])
+    texts = texts.select("key", "spans", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+
+    def holds(s: Column) -> Column:
+        versions, variants = _deciding(F.slice("words", s["begin"] + 1, s["end"] - s["begin"]))
+        return (F.size(F.array_except(s["versions"], versions)) == 0) & (variants == s["variants"])
+
+    def add(kept: Column, s: Column) -> Column:
+        apart = ~F.exists(kept, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))
+        return F.when(apart, F.concat(kept, F.array(s))).otherwise(kept)
+
+    verified = texts.select("key", F.filter("spans", holds).alias("spans"))
+    best = verified.select("key", F.explode(F.aggregate("spans", F.slice("spans", 1, 0), add)).alias("s"))
+    return best.select("key", "s.label", "s.start", "s.stop", (-F.col("s.cover")).alias("cover"))
 
 
 def licenses(docs: DataFrame) -> DataFrame:

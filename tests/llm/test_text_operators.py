@@ -203,6 +203,20 @@ def test_licenses(docs, empty):
     assert license_scan.licenses(empty).count() == 0
 
 
+def test_notices_that_differ_in_one_word_keep_their_own_label(spark):
+    gpl = license_scan.NOTICES[1][1]
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    texts = {
+        gpl: "gpl,gpl-3.0", gpl.replace("version 3", "version 2"): "gpl,gpl-2.0", gpl.replace("GNU", "GNU Lesser"): "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        by.format(""): "cc-by-4.0", by.format("-NonCommercial"): "cc-by-nc-4.0", by.format("-ShareAlike"): "",
+        f"{by.format('')}. Some words between. {by.format('-NonCommercial')}": "cc-by-4.0,cc-by-nc-4.0",
+        "Licensed under the Apache License, Version 2": "apache,apache-2.0", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+    }
+    found = license_scan.licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(texts.values())
+
+
 def test_chunks_without_any_license_mix_with_others(spark):
     rows = [(i, "word " * 130_000 if i < 2 else "mit license") for i in range(4)]
     found = license_scan.phrase_labels(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
