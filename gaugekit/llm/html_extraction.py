@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of a host share a template. Each page's tree is aligned with a reference page
-of its host by simple tree matching: the order-preserving mapping of equal tags with
-the most nodes. Aligned nodes with equal text are template, those that differ are
+of its host: children that are equal with all their text first, in order, and between
+them by simple tree matching, the order-preserving mapping of equal tags with the most
+nodes. Aligned nodes with equal text are template, those that differ are
 slots. Votes are summed over all pages of a host, by the path of each node's
 container, and the slot with the most varying text is the host's content.
 Extraction then reads that container whole: a paragraph that happens to equal
@@ -17,6 +18,7 @@ Null and empty pages give an empty text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -44,12 +46,10 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "blockquote", "nav", "aside"}
 
 SPACE = re.compile(r"\s+")
-# So many children of a node are aligned when templates are learnt; extraction reads all.
-MATCHED_CHILDREN = 40
 
 
 class Node:
-    __slots__ = ("children", "label", "tag", "aside", "blocks")
+    __slots__ = ("children", "label", "tag", "aside", "blocks", "size", "shape", "content")
 
     def __init__(self, tag: str, label: str, aside: bool):
         self.tag, self.label, self.aside = tag, label, aside
@@ -123,28 +123,98 @@ def parse(html: str | None) -> TreeBuilder:
     return builder
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the best mapping, and its pairs."""
-    if a.label != b.label:
-        return 0, []
-    left, right = a.children[:MATCHED_CHILDREN], b.children[:MATCHED_CHILDREN]
-    best: list[list[tuple[int, int]]] = [[(0, 0)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    held: dict[tuple[int, int], tuple[int, list[tuple[Node, Node]]]] = {}
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            options = [(best[i - 1][j][0], 1), (best[i][j - 1][0], 2)]
+def fingerprint(root: Node) -> None:
+    """Give every node its number of nodes, a hash of its labels, and one of its labels and texts."""
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children
+    for node in reversed(nodes):
+        node.size = 1 + sum(c.size for c in node.children)
+        node.shape = hash((node.label, *(c.shape for c in node.children)))
+        node.content = hash((node.label, *node.blocks, None, *(c.content for c in node.children)))
+
+
+def equal_ends(left: list[Node], right: list[Node], kind: str) -> tuple[int, int]:
+    """How many children at the start, and then at the end, are equal in ``kind``."""
+    most, head, tail = min(len(left), len(right)), 0, 0
+    while head < most and getattr(left[head], kind) == getattr(right[head], kind):
+        head += 1
+    while tail < most - head and getattr(left[-1 - tail], kind) == getattr(right[-1 - tail], kind):
+        tail += 1
+    return head, tail
+
+
+def equal_children(left: list[Node], right: list[Node]) -> list[tuple[int, int]]:
+    """Places of children with equal content, rising on both sides."""
+    seen: dict[int, int] = defaultdict(int)
+    places = {}
+    for j, y in enumerate(right):
+        places[y.content, seen[y.content]] = j
+        seen[y.content] += 1
+    seen.clear()
+    # The longest rising run of places: for each length, the run with the smallest last place.
+    ends: list[int] = []
+    runs: list[tuple] = []
+    for i, x in enumerate(left):
+        j = places.get((x.content, seen[x.content]))
+        seen[x.content] += 1
+        if j is not None:
+            at = bisect_left(ends, j)
+            ends[at:at + 1], runs[at:at + 1] = [j], [(i, j, runs[at - 1] if at else None)]
+    found, run = [], runs[-1] if runs else None
+    while run:
+        found.append(run[:2])
+        run = run[2]
+    return found[::-1]
+
+
+def tree_matching(left: list[Node], right: list[Node], known: dict[tuple[int, int], int]) -> tuple[int, list[tuple[Node, Node]]]:
+    """Simple tree matching of two rows of children: the size of the best mapping, and the children it pairs.
+
+    Equal shapes at the ends always belong to a best mapping. ``known`` keeps sizes by pairs of shapes.
+    """
+    head, tail = equal_ends(left, right, "shape")
+    pairs = list(zip(left[:head], right[:head])) + list(zip(left[len(left) - tail:], right[len(right) - tail:]))
+    left, right = left[head:len(left) - tail], right[head:len(right) - tail]
+    total = sum(x.size for x, _ in pairs)
+    if not left or not right:
+        return total, pairs
+    best = [[0] * (len(right) + 1)]
+    for x in left:
+        above, row = best[-1], [0]
+        for j, y in enumerate(right):
+            most = max(above[j + 1], row[j])
             if x.label == y.label:
-                # Leaves of one kind are many and alike: they match at no further cost.
-                held[i, j] = match(x, y) if x.children or y.children else (1, [(x, y)])
-                options.append((best[i - 1][j - 1][0] + held[i, j][0], 3))
-            best[i][j] = max(options)
-    pairs, i, j = [(a, b)], len(left), len(right)
+                if (x.shape, y.shape) not in known:
+                    known[x.shape, y.shape] = x.size if x.shape == y.shape else 1 + tree_matching(x.children, y.children, known)[0]
+                most = max(most, above[j] + known[x.shape, y.shape])
+            row.append(most)
+        best.append(row)
+    i, j = len(left), len(right)
     while i and j:
-        step = best[i][j][1]
-        if step == 3:
-            pairs += held[i, j][1]
-        i, j = i - (step in (1, 3)), j - (step in (2, 3))
-    return best[-1][-1][0] + 1, pairs
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((left[i], right[j]))
+    return total + best[-1][-1], pairs
+
+
+def match(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """The aligned nodes of two trees with fingerprints."""
+    pairs, known = [(a, b)] if a.label == b.label else [], {}
+    for x, y in pairs:
+        head, _ = equal_ends(x.children, y.children, "content")
+        pairs += zip(x.children[:head], y.children[:head])
+        left, right = x.children[head:], y.children[head:]
+        i = j = 0
+        for p, q in [*equal_children(left, right), (len(left), len(right))]:
+            pairs += tree_matching(left[i:p], right[j:q], known)[1]
+            pairs += zip(left[p:p + 1], right[q:q + 1])
+            i, j = p + 1, q + 1
+    return pairs
 
 
 def _containers(root: Node) -> dict[int, str]:
@@ -188,9 +258,11 @@ def wrappers(pages: DataFrame) -> DataFrame:
                 if site not in trees:
                     trees.clear() if len(trees) >= 100 else None
                     trees[site] = parse(reference)
+                    fingerprint(trees[site].root)
                 page = parse(html)
+                fingerprint(page.root)
                 places = _containers(page.root)
-                constant = {id(a) for a, b in match(page.root, trees[site].root)[1] if a.blocks == b.blocks}
+                constant = {id(a) for a, b in match(page.root, trees[site].root) if a.blocks == b.blocks}
                 for node, text in page.order:
                     if id(node) not in constant and not node.aside:
                         varying[site, places.get(id(node), "")] += len(text)

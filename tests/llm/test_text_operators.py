@@ -231,6 +231,14 @@ def test_pages_of_a_host_give_their_article(spark):
     assert found == {i: f"T{i}\nSame & line\nText {i} more" for i in range(4)} | {9: "", 10: "x y"}
 
 
+def test_long_lists_of_a_template_are_not_content(spark):
+    topics = [f"<li>Topic number {k} of the gauge network</li>" for k in range(200)]
+    page = "<body><ul>{}</ul><article><h1>T{}</h1><p>Text {}</article></body>"
+    rows = [(i, "http://a.example/p", page.format("".join([f"<li>New {i}</li>"] * (i % 3) + topics), i, f"{i} words " * 9)) for i in range(6)]
+    found = html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"T{i}\nText " + (f"{i} words " * 9).strip() for i in range(6)}
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randrange(1, 40), "abcd"[min(3, i % 9)]) for i in range(3000)] + [(-1, None, None), (-2, "w w", None)]
