@@ -77,8 +77,8 @@ def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shared_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every paragraph that other paragraphs repeat or nearly repeat, with its class."""
-    return paragraph_dedup.repeated_paragraphs(_table(spark, sf_dir, "documents"))
+    """Every paragraph that others repeat or nearly repeat, with its class, and every passage that repeats earlier words."""
+    return paragraph_dedup.repeats(_table(spark, sf_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

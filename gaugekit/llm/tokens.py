@@ -97,6 +97,16 @@ class Words:
     def hashes(self) -> np.ndarray:
         return RollingHash(self.data).of(self.starts, self.ends)
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        power = _powers(max(CHUNK_BYTES, 1 << len(self.starts).bit_length()))[0]
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * power[: len(self.starts)])])
+
+    def ranges(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Hashes of ranges of words, by word numbers."""
+        inverse = _powers(max(CHUNK_BYTES, 1 << len(self.starts).bit_length()))[1]
+        return mix((self._sums[stops] - self._sums[starts]) * inverse[starts])
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)

@@ -24,6 +24,7 @@ from gaugekit.llm import (
     mixing,
     near_duplicates,
     paragraph_dedup,
+    passages,
     quality_model,
     quality_rules,
     sharding,
@@ -195,6 +196,31 @@ def test_paragraphs_repeat_across_documents(docs, rows, empty):
     assert paragraph_dedup.repeated_paragraphs(empty).count() == 0
 
 
+def test_passages_repeat_inside_lines_and_across_them(spark, docs, rows, empty):
+    rng = random.Random(8)
+    own, shared = [invented(rng, 100) for _ in range(8)], invented(rng, 60)
+    words = shared.split()
+    changed = " ".join([*words[:30], "changed", *words[31:]])
+    short = "\n".join(" ".join(words[k : k + 6]) for k in range(0, 60, 6))
+    texts = [f"{own[0]} {shared} {own[1]}", f"{own[2]} {shared} {own[3]}", f"{own[4]}\n{short}\n{own[5]}", f"{own[6]} {changed} {own[7]}"]
+    mixed = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = paragraph_dedup.repeats(mixed).where("paragraph is null").collect()
+    assert sorted((r.doc_id, r.start, r.stop, r.class_doc_id) for r in found) == [(i, 100, 160, 0) for i in (1, 2, 3)]
+    kept = [r.text for r in sorted(paragraph_dedup.without_repeats(mixed).collect())]
+    assert kept == [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}", f"{own[6]} {own[7]}"]
+
+    seen, expected = {}, set()
+    for i, text, *_ in rows:
+        held = terms(text)
+        for k in range(len(held) - 19):
+            source, at = seen.setdefault(tuple(held[k : k + 20]), (i, k))
+            expected.update((i, w) for w in range(max(k, at + 20) if source == i and at < k else k, k + 20) if (source, at) != (i, k))
+    spans = passages.repeated_passages(docs).collect()
+    covered = {(r.doc_id, w) for r in spans for w in range(r.start, r.stop)}
+    assert expected <= covered and len(covered - expected) <= 5 * len(spans)
+    assert passages.repeated_passages(empty).count() == 0
+
+
 def test_licenses(docs, empty):
     found = {r.doc_id: r for r in license_scan.licenses(docs).collect()}
     assert (found[14].base_labels, found[14].labels, found[14].score) == ("mit", "mit", 1.0)
