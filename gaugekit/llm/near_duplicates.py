@@ -187,15 +187,19 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each class, with all its columns.
 
     Of rows that repeat an id and a text, one stays. Documents without words all stay.
+    Different texts of one id are documents of their own.
     """
-    found = near_classes(docs, ["doc_id"]).checkpoint()
+    found = near_classes(docs.withColumn("_text", F.xxhash64("text")), ["doc_id", "_text"]).checkpoint()
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text")
     least = found.where("_class is not null").groupBy(F.col("_class").alias("_in")).agg(
-        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")
+        F.min(place).alias("least"), F.count(F.lit(1)).alias("n")
     )
     grouped = join_small(found, least.where("n > 1").checkpoint(), F.col("_class") == F.col("_in"))
-    dropped = grouped.where("doc_id > least").select(F.col("doc_id").alias("_id")).distinct().checkpoint()
-    kept = join_small(docs, dropped, F.col("doc_id") == F.col("_id"), "left_anti")
-    repeated = grouped.where("doc_id = least").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").checkpoint()
-    once = join_small(kept, repeated, F.col("doc_id") == F.col("_id"), "left_anti")
-    again = join_small(kept, repeated, F.col("doc_id") == F.col("_id"), "left_semi")
+    named = [F.col("doc_id").alias("_id"), F.col("_text").alias("_of")]
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_of"))
+    dropped = grouped.where(place > F.col("least")).select(*named).distinct().checkpoint()
+    kept = join_small(docs, dropped, same, "left_anti")
+    repeated = grouped.where(place == F.col("least")).groupBy(*named).count().where("count > 1").checkpoint()
+    once = join_small(kept, repeated, same, "left_anti")
+    again = join_small(kept, repeated, same, "left_semi")
     return once.union(again.dropDuplicates(["doc_id", "text"]))

@@ -146,6 +146,14 @@ def test_classes_and_links_equal_all_pairs(docs, rows, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_a_repeated_id_loses_only_its_copied_text(spark):
+    rng = random.Random(4)
+    copied, unique = invented(rng, 80), invented(rng, 80)
+    rows = [(1, copied), (2, copied + " end"), (2, unique), (3, unique), (None, copied)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, copied), (2, unique)]
+
+
 def test_tiles_count_each_link_once():
     sets = [np.arange(10), np.arange(10), np.arange(1, 11), np.arange(50, 60)]
     root, links = near_duplicates._compare(sets, np.zeros(4, dtype=int), np.array([1, 2, 1, 1]))
