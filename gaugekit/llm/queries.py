@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugekit.llm import (
     decontamination,
     html_extraction,
+    lexical_search,
     license_scan,
     mixing,
     near_duplicates,
@@ -16,6 +17,7 @@ from gaugekit.llm import (
     quality_rules,
     sharding,
     substring_dedup,
+    toxicity,
 )
 
 
@@ -92,3 +94,17 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = substring_dedup.without_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from the labels that are not held out."""
+    docs = _table(spark, sf_dir, "documents")
+    labels = _table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
