@@ -28,6 +28,9 @@ from gaugekit.session import materialize
 LAG_1 = DERIVED_FEATURES.index("gage_height_lag_1")
 LAG_7 = DERIVED_FEATURES.index("gage_height_lag_7")
 
+# Metadata of an assembled ``features`` column: the names of its values, in order.
+FEATURE_NAMES_KEY = "feature_names"
+
 
 class FeatureBuilder(Estimator):
     """Fits the per-site and per-day-of-year statistics on training rows.
@@ -71,6 +74,11 @@ class FeatureBuilderModel(Model):
         self.windows_by_group = windows_by_group
         self.fitted_center = fitted_center
 
+    def centered_on(self, frame: DataFrame) -> "FeatureBuilderModel":
+        """The same statistics, with every distance measured from the centroid of ``frame``."""
+        center = FT.centroid(frame, self.profile).first()
+        return FeatureBuilderModel(self.profile, self.partition_cols, self.windows_by_group, (center[0], center[1]))
+
     def _centered(self, joined: DataFrame, base: DataFrame, groups: list[str]) -> DataFrame:
         if self.fitted_center is not None:
             lat, lon = self.fitted_center
@@ -185,6 +193,7 @@ def feature_null_profile(featured: DataFrame, top: int = 15) -> DataFrame:
 
 
 def assemble_features(imputed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``features``: the 58 inputs in model order; ``label``: discharge."""
+    """``features``: the 58 inputs in model order, with their names as metadata; ``label``: discharge."""
     features = F.concat(F.array(F.col("gage_height"), F.col("stream_elevation")), F.col("derived"))
-    return imputed.select("site_code", "date", *keep, features.alias("features"), F.col("discharge").alias("label"))
+    named = features.alias("features", metadata={FEATURE_NAMES_KEY: FEATURE_NAMES})
+    return imputed.select("site_code", "date", *keep, named, F.col("discharge").alias("label"))

@@ -31,6 +31,14 @@ def modelling_frame(clean: DataFrame, sites: DataFrame, ordered: bool = False) -
     return frame.orderBy("site_code", "date") if ordered else frame
 
 
+def estimation_frame(clean: DataFrame, sites: DataFrame) -> DataFrame:
+    """Clean rows with a known gage height, as a modelling frame; their discharge may be NULL."""
+    known = clean.filter(F.col("gage_height").isNotNull())
+    return known.join(sites.select("site_code", "latitude", "longitude", "state"), "site_code", "left").select(
+        *MODELLING_COLUMNS
+    )
+
+
 def site_range(readings: DataFrame, site: str = "12555555", first: date | str = "2020-01-01",
                last: date | str = "2020-12-31") -> DataFrame:
     """One site's stored rows from ``first`` to ``last`` inclusive, by date then id.

@@ -6,11 +6,9 @@ stored maximum in the order of the winning payload's (fetched_at,
 request_id), so the first arrival keeps the smallest id and cleaning's
 "first stored row wins" still holds.
 
-The stored table can be far larger than a batch. The anti-join therefore
-looks up only the batch's keys: when the batch's distinct keys are few
-enough (counted first), they are broadcast and the stored table is
-semi-joined against them in place, without a shuffle of the stored rows;
-beyond that bound an ordinary shuffled anti-join is used.
+The stored table can be far larger than a batch. Only the batch's years of it
+are read, and adaptive execution sends the batch's keys to the stored rows when
+their measured size allows, or else shuffles both.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from pyspark.sql import functions as F
 from gaugekit.operators.ranking import global_positions
 from gaugekit.schemas import MEASURES, PARAMETER_CODES, SENTINEL
 
-# Largest number of batch keys that is broadcast for the stored-key lookup.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 _WATERDATA_COLUMNS = ["id", "site_code", "date", *MEASURES]
 _POSITION_BITS = 32
 
@@ -85,14 +80,13 @@ def offered_readings(pivoted: DataFrame) -> DataFrame:
 def rows_with_keys(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
     """Rows of ``stored`` whose (site_code, date) occurs among ``batch_keys``.
 
-    Broadcasts the batch keys when they number at most
-    ``BROADCAST_KEYS_LIMIT``, so the stored table is filtered where it lies;
-    otherwise a shuffled semi-join.
+    The batch's first and last day are looked up first, so files and partitions
+    of other days are skipped.
     """
     keys = batch_keys.select("site_code", "date").distinct()
-    if keys.count() <= BROADCAST_KEYS_LIMIT:
-        return stored.join(F.broadcast(keys), ["site_code", "date"], "left_semi")
-    return stored.join(keys, ["site_code", "date"], "left_semi")
+    span = keys.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    within = stored.filter(F.col("date").between(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")))
+    return within.join(keys, ["site_code", "date"], "left_semi")
 
 
 def stored_keys_among(batch_keys: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugekit.operators import clean as C
 from gaugekit.operators import frame as FR
 from gaugekit.operators import profile as P
+from gaugekit.operators import rating as R
 from gaugekit.operators import split as S
 from gaugekit.schemas import WATERDATA
 from gaugekit.session import new_run_dir
@@ -157,3 +158,8 @@ def split_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = _frame(spark, data_dir)
     return S.split_summary(S.split_balanced(frame), frame)
+
+
+def rating_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's stage-discharge curve, fitted up to 2022 and scored on 2024."""
+    return R.rating_curves(_frame(spark, data_dir))

@@ -16,7 +16,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugekit.operators import gaps as GA
 from gaugekit.operators import ingest as IN
+from gaugekit.operators import revisions as RV
 from gaugekit.schemas import PARAMETER_CODES
 from gaugekit.session import materialize, new_run_dir
 from gaugekit.sources import fetch as FE
@@ -30,6 +32,7 @@ class LoadResult:
     added: DataFrame
     new_sites: DataFrame
     failed: DataFrame
+    failed_windows: DataFrame
     offered: DataFrame
     summary: DataFrame
 
@@ -40,10 +43,12 @@ def pivoted_days(payloads: DataFrame) -> DataFrame:
 
 
 def load_payloads(payloads: DataFrame, store: GaugeStore, only_sites: DataFrame | None = None,
-                  first: date | str | None = None, last: date | str | None = None) -> LoadResult:
+                  first: date | str | None = None, last: date | str | None = None,
+                  owner: str | None = None) -> LoadResult:
     """Loads landed payloads into ``store`` and reports what was offered and added.
 
-    ``only_sites`` (a ``site_code`` column) and the inclusive days ``first`` to
+    The report is kept in the store's ``reports``. ``owner`` names the job, so that
+    a run takes over from one that was killed. ``only_sites`` (a ``site_code`` column) and the inclusive days ``first`` to
     ``last`` restrict what is loaded.
     """
     parsed = materialize(PL.parse_payloads(payloads))
@@ -55,22 +60,21 @@ def load_payloads(payloads: DataFrame, store: GaugeStore, only_sites: DataFrame
         days = days.filter(F.col("date") <= F.lit(last).cast("date"))
     if only_sites is not None:
         keys = only_sites.select("site_code").distinct()
-        if keys.count() <= IN.BROADCAST_KEYS_LIMIT:
-            keys = F.broadcast(keys)
         days = days.join(keys, "site_code", "left_semi")
         listed = listed.join(keys, "site_code", "left_semi")
-    with store.writer():
+    with store.writer(owner):
         failed = store.stage(PL.failed_requests(parsed), "failed_requests")
         offered = store.stage(IN.offered_readings(days), "offered")
         added = store.stage(IN.insert_readings(offered, store.waterdata()), "added")
         new_sites = store.stage(IN.insert_sites(listed, store.sitelocations()), "new_sites")
         store.append_readings(added)
         store.append_sites(new_sites)
-    summary = IN.ingest_summary(offered, added, store.sitelocations())
-    return LoadResult(added, new_sites, failed, offered, summary)
+        summary = store.report(IN.ingest_summary(offered, added, store.sitelocations()))
+    return LoadResult(added, new_sites, failed, PL.failed_windows(parsed), offered, summary)
 
 
-def _store(spark: SparkSession, data_dir: str, name: str) -> GaugeStore:
+def new_store(spark: SparkSession, data_dir: str, name: str) -> GaugeStore:
+    """A new store on top of the tables of a data folder."""
     return GaugeStore(spark, new_run_dir(spark, name), bases=[data_dir])
 
 
@@ -112,7 +116,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends newly listed sites to a store over the stored tables and returns them."""
-    store = _store(spark, data_dir, "insert_sites")
+    store = new_store(spark, data_dir, "insert_sites")
     with store.writer():
         new = store.stage(IN.insert_sites(parse_sites(spark, data_dir), store.sitelocations()), "new_sites")
         store.append_sites(new)
@@ -121,47 +125,50 @@ def insert_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the new site-days of the pivoted payloads and returns them with their ids."""
-    store = _store(spark, data_dir, "insert_readings")
+    store = new_store(spark, data_dir, "insert_readings")
     with store.writer():
         offered = store.stage(IN.offered_readings(pivoted_days(_payloads(spark, data_dir))), "offered")
         added = store.stage(IN.insert_readings(offered, store.waterdata()), "added")
         store.append_readings(added)
+        store.report(IN.ingest_summary(offered, added, store.sitelocations()))
     return added
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_payloads(_payloads(spark, data_dir), _store(spark, data_dir, "ingest_payloads")).added
+    return load_payloads(_payloads(spark, data_dir), new_store(spark, data_dir, "ingest_payloads")).added
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_payloads(_payloads(spark, data_dir), _store(spark, data_dir, "ingest_summary")).summary
+    return load_payloads(_payloads(spark, data_dir), new_store(spark, data_dir, "ingest_summary")).summary
 
 
-def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands a response for every distinct request of the landed table, replayed from it."""
-    landed = _payloads(spark, data_dir)
-    specs = landed.select(*FE.REQUEST_COLUMNS).dropDuplicates(FE.REQUEST_COLUMNS)
-    requests = specs.withColumn("request_id", F.xxhash64(*FE.REQUEST_COLUMNS))
-    return FE.replay_landed(requests, landed)
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After loading the landed payloads, the days each site still lacks and the failed requests for them."""
+    store = new_store(spark, data_dir, "collection_gaps")
+    loaded = load_payloads(_payloads(spark, data_dir), store)
+    ranges = materialize(GA.missing_ranges(store.waterdata(), store.sitelocations()))
+    return GA.with_failed_requests(ranges, loaded.failed_windows)
+
 
+def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures that a later load or fetch changed or supplied, against the stored value that is kept."""
+    return RV.revised_readings(RV.day_versions(tables.waterdata(spark, data_dir), pivoted_days(_payloads(spark, data_dir))))
 
-def backfill(spark: SparkSession, data_dir: str, states: list[str] | None = None,
-             first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-    """Every listed site of the states, year by year: fetch (replayed), pivot, store; per site-year report.
 
-    Without a first or last year, the landed requests' own range is taken. A
-    failed year lands as a failed request and is quarantined; the rest load.
+def collect_states(states: list[str], first_year: int, last_year: int, transport: FE.Transport, landing: str,
+                   store: GaugeStore, prepare: FE.Prepare | None = None) -> LoadResult:
+    """Requests every site of some states, year by year, and loads what arrives.
+
+    The sites are those that the service lists. Responses land in ``landing``, which
+    is also the journal: a run that was stopped goes on with the requests that have
+    no good answer yet. A failed year is reported and doesn't hold up the others.
     """
-    landed = _payloads(spark, data_dir)
-    listings = landed.filter(F.col("state").isin(states) if states else F.col("state").isNotNull())
-    listed = PL.parse_sites(listings)
-    span = landed.agg(F.min(F.year("start_date")).alias("first"), F.max(F.year("end_date")).alias("last")).first()
-    first_year = first_year or span["first"] or date.today().year
-    last_year = last_year or span["last"] or first_year
-    requests = FE.site_year_requests(listed, first_year, last_year, list(PARAMETER_CODES.values()))
-    responses = FE.replay_site_years(requests, landed).unionByName(listings)
-    result = load_payloads(responses, _store(spark, data_dir, "backfill"))
-    return result.summary
+    spark = store.spark
+    listings = FE.collect(FE.listing_requests(spark, states, first_year, last_year), transport, landing, prepare)
+    sites = PL.parse_sites(listings.filter(F.col("state").isin(states)))
+    codes = list(PARAMETER_CODES.values())
+    landed = FE.collect(FE.site_year_requests(sites, first_year, last_year, codes), transport, landing, prepare)
+    return load_payloads(landed, store, owner="collect_states")
 
 
 def sample_ingest(spark: SparkSession, data_dir: str, state: str = "TX", sites: int = 3,
@@ -176,7 +183,7 @@ def sample_ingest(spark: SparkSession, data_dir: str, state: str = "TX", sites:
         & (F.col("end_date") >= F.lit(first).cast("date"))
     ).join(F.broadcast(chosen), "site_code", "left_semi")
     listing = landed.filter(F.col("state") == state)
-    store = _store(spark, data_dir, "sample_ingest")
+    store = new_store(spark, data_dir, "sample_ingest")
     result = load_payloads(window.unionByName(listing), store, only_sites=chosen, first=first, last=last)
     return result.added
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from gaugekit.functions.calendar import date_from_ordinal
 from gaugekit.functions.numeric import error_metrics
+from gaugekit.operators import audit as AU
 from gaugekit.operators import bundle as BU
 from gaugekit.operators import evaluate as EV
 from gaugekit.operators import features as FE
 from gaugekit.operators import fitted as FT
+from gaugekit.operators import importance as IM
 from gaugekit.operators import mlp as ML
 from gaugekit.operators import scaling as SC
 from gaugekit.operators import split as SP
@@ -82,24 +84,25 @@ def _test_predictions(result, scaler: SC.Scaler, rows: DataFrame, floor: bool) -
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base network on scaled inputs; test rows scored, not floored."""
     result, scaler, rows = _train_network(spark, data_dir, ML.BASE_CONFIG, clip=False)
+    _write_history(spark, result, new_run_dir(spark, "train_mlp"))
     return _test_predictions(result, scaler, rows, floor=False)
 
 
 def train_mlp_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final network on clipped scaled inputs; test rows scored and floored at zero."""
     result, scaler, rows = _train_network(spark, data_dir, ML.FINAL_CONFIG, clip=True)
+    _write_history(spark, result, new_run_dir(spark, "train_mlp_regularized"))
     return _test_predictions(result, scaler, rows, floor=True)
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     result, _, _ = _train_network(spark, data_dir, ML.FINAL_CONFIG, clip=True)
-    return spark.createDataFrame([tuple(h[k] for k in ("epoch", "loss", "val_loss", "mae", "val_mae", "lr"))
-                                  for h in result.history], ML.HISTORY_SCHEMA)
+    return _write_history(spark, result, new_run_dir(spark, "training_history"))
 
 
-def build_training_dataset(frame: DataFrame, windows_by_split: bool = True,
-                           fitted_centroid: bool = False) -> DataFrame:
-    """Split, features with train-split statistics, imputation; one frame with a split column.
+def fit_training_dataset(frame: DataFrame, windows_by_split: bool = True,
+                         fitted_centroid: bool = False) -> tuple[DataFrame, FE.FeatureBuilderModel]:
+    """Split, features with train-split statistics, imputation; one frame with a split column, and the statistics.
 
     By default the row windows run per split and site, and each split's
     distances are measured from its own centroid. ``windows_by_split=False``
@@ -111,7 +114,13 @@ def build_training_dataset(frame: DataFrame, windows_by_split: bool = True,
     builder = FE.FeatureBuilder(partition_cols=("split", "site_code"), windows_by_group=windows_by_split,
                                 fitted_centroid=fitted_centroid)
     model = builder.fit(splits.filter(F.col("split") == "train"))
-    return FE.impute_features(model.transform(splits))
+    return FE.impute_features(model.transform(splits)), model
+
+
+def build_training_dataset(frame: DataFrame, windows_by_split: bool = True,
+                           fitted_centroid: bool = False) -> DataFrame:
+    """The model-ready rows of ``fit_training_dataset``."""
+    return fit_training_dataset(frame, windows_by_split, fitted_centroid)[0]
 
 
 def windows_before_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +148,8 @@ def fitted_centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_training_dataset(spark: SparkSession, data_dir: str) -> str:
     path = os.path.join(new_run_dir(spark, "training_dataset"), "features")
-    writers.write_features(build_training_dataset(_frame(spark, data_dir)), path)
+    rows, statistics = fit_training_dataset(_frame(spark, data_dir))
+    writers.write_features(rows, path, statistics.profile)
     return path
 
 
@@ -161,10 +171,21 @@ def _split_metrics(scored: DataFrame) -> DataFrame:
     return scored.groupBy("split").agg(*error_metrics("actual_discharge", "predicted_discharge"))
 
 
-def fit_discharge_model(features: DataFrame, out_dir: str) -> tuple[DataFrame, str]:
+def _write_history(spark: SparkSession, result: ML.TrainingResult, out_dir: str) -> DataFrame:
+    """Write what each epoch of a training run gave as a new version, and return it."""
+    history = spark.createDataFrame([tuple(h[k] for k in ("epoch", "loss", "val_loss", "mae", "val_mae", "lr"))
+                                     for h in result.history], ML.HISTORY_SCHEMA)
+    history.coalesce(1).write.parquet(os.path.join(out_dir, "history", writers.new_version()))
+    return history
+
+
+def fit_discharge_model(features: DataFrame, out_dir: str, site_profile: DataFrame | None = None,
+                        notes: dict | None = None) -> tuple[DataFrame, str]:
     """Trains the final model on read feature tables, saves bundle, predictions and history.
 
-    Returns per-split metrics and the bundle location.
+    The bundle keeps ``site_profile``, the statistics fitted for the features, so
+    that it can estimate new days, and ``notes`` in its record. Returns per-split
+    metrics and the bundle location.
     """
     spark = features.sparkSession
     assembled = FE.assemble_features(features, keep=("split",))
@@ -174,7 +195,8 @@ def fit_discharge_model(features: DataFrame, out_dir: str) -> tuple[DataFrame, s
                                      F.col("label_scaled").alias("y"), "label"))
     result = ML.train(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation"), WIDTH,
                       ML.FINAL_CONFIG, features="x", label="y")
-    bundle = BU.ModelBundle(result.network, scaler, FEATURE_NAMES, clip=SC.CLIP, floor=True)
+    statistics = None if site_profile is None else FE.FeatureBuilderModel(site_profile, ["site_code"])
+    bundle = BU.ModelBundle(result.network, scaler, FEATURE_NAMES, clip=SC.CLIP, floor=True, statistics=statistics)
     scored_parts = []
     for split in ("train", "validation", "test"):
         part = assembled.filter(F.col("split") == split)
@@ -184,6 +206,7 @@ def fit_discharge_model(features: DataFrame, out_dir: str) -> tuple[DataFrame, s
     metrics = _split_metrics(scored).collect()
     sizes = {r["split"]: r["n"] for r in metrics}
     bundle.record = {
+        **(notes or {}),
         "split_sizes": sizes,
         "metrics": {r["split"]: {k: r[k] for k in ("mse", "rmse", "mae", "r2")} for r in metrics},
         "best_epoch": result.best_epoch,
@@ -193,19 +216,44 @@ def fit_discharge_model(features: DataFrame, out_dir: str) -> tuple[DataFrame, s
     BU.save_bundle(spark, bundle, bundle_path)
     writers.write_predictions(EV.prediction_errors(scored.filter(F.col("split") == "test")),
                               os.path.join(out_dir, "predictions"))
-    history = spark.createDataFrame(
-        [tuple(h[k] for k in ("epoch", "loss", "val_loss", "mae", "val_mae", "lr")) for h in result.history],
-        ML.HISTORY_SCHEMA,
-    )
-    history.coalesce(1).write.parquet(os.path.join(out_dir, "history", writers.new_version()))
+    _write_history(spark, result, out_dir)
     return _split_metrics(scored).select("split", "n", "mse", "rmse", "mae", "r2"), bundle_path
 
 
+def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
+    """Write the feature tables, audit them and train on them: metrics, feature and bundle locations."""
+    path = _write_training_dataset(spark, data_dir)
+    audit = _audit_written_features(spark, data_dir, path)
+    notes = {"leakage_audit": [row.asDict() for row in audit.collect()]}
+    features = writers.read_features(spark, path)
+    metrics, bundle = fit_discharge_model(features, os.path.dirname(path), writers.read_site_profile(spark, path), notes)
+    return metrics, path, bundle
+
+
 def train_discharge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-split metrics of the final model trained from the written feature tables."""
+    return train_and_save(spark, data_dir)[0]
+
+
+def _audit_written_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    train = SP.split_balanced(_frame(spark, data_dir), test_year=TEST_YEAR).filter(F.col("split") == "train")
+    names = spark.createDataFrame([(name,) for name in writers.read_feature_names(spark, path)], "name string")
+    return AU.leakage_audit(writers.read_features(spark, path), names, train)
+
+
+def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the written feature tables leak between splits; the result is kept beside them."""
     path = _write_training_dataset(spark, data_dir)
-    metrics, _ = fit_discharge_model(writers.read_features(spark, path), os.path.dirname(path))
-    return metrics
+    kept = os.path.join(os.path.dirname(path), "leakage_audit")
+    _audit_written_features(spark, data_dir, path).write.parquet(kept)
+    return spark.read.parquet(kept)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the trained model's test error grows when each input is shuffled."""
+    _, path, saved = train_and_save(spark, data_dir)
+    test = writers.read_features(spark, path).filter(F.col("split") == "test")
+    return IM.feature_importance(BU.load_bundle(spark, saved), FE.assemble_features(test))
 
 
 def score_first_july_days(spark: SparkSession, features_path: str, bundle_path: str,
@@ -227,6 +275,5 @@ def score_first_july_days(spark: SparkSession, features_path: str, bundle_path:
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves the final model, then reloads the bundle and reports the best July site."""
-    path = _write_training_dataset(spark, data_dir)
-    _, bundle_path = fit_discharge_model(writers.read_features(spark, path), os.path.dirname(path))
+    _, path, bundle_path = train_and_save(spark, data_dir)
     return score_first_july_days(spark, path, bundle_path)

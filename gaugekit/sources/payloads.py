@@ -54,10 +54,10 @@ def _time_series() -> Column:
 def _is_json() -> Column:
     """True where the whole body is one JSON value.
 
-    Spark's parsers stop at the end of the first value. Inside brackets, text
-    after it is an error or a second element.
+    Spark's parsers stop at the end of the first value. As the first of four
+    elements of an array, a body that ends early leaves another number of them.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0,0,0]"))) == 4, F.lit(False))
 
 
 def failure_reason() -> Column:
@@ -109,6 +109,12 @@ def failed_requests(payloads: DataFrame) -> DataFrame:
     )
 
 
+def failed_windows(parsed: DataFrame, service: str = "iv") -> DataFrame:
+    """``request_id``, site and requested days of each unusable request of ``parse_payloads`` for a site."""
+    failed = parsed.filter(F.col(REASON).isNotNull() & (F.col("service") == service) & F.col("site_code").isNotNull())
+    return failed.groupBy("request_id").agg(*[F.first(c).alias(c) for c in ("site_code", "start_date", "end_date")])
+
+
 def usable(payloads: DataFrame) -> DataFrame:
     """Successful requests whose body parses with a ``value.timeSeries`` array (possibly empty)."""
     if _is_parsed(payloads):
@@ -179,8 +185,11 @@ def arrival_order() -> Column:
     return F.struct("fetched_at", "request_id", "series_pos")
 
 
-def parse_sites(payloads: DataFrame) -> DataFrame:
-    """One row per listed site: name, position and listing state; first occurrence wins."""
+def parse_sites(payloads: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """One row per listed site: name, position and listing state; first occurrence wins.
+
+    ``with_arrival`` adds ``first_seen``, the place of that occurrence in arrival order.
+    """
     listed = series(payloads.filter(F.col("state").isNotNull())).select(
         "fetched_at",
         "request_id",
@@ -192,9 +201,11 @@ def parse_sites(payloads: DataFrame) -> DataFrame:
         "state",
     )
     first = listed.filter(F.col("site_code").isNotNull()).groupBy("site_code").agg(
-        F.min_by(F.struct("site_name", "latitude", "longitude", "state"), arrival_order()).alias("_f")
+        F.min_by(F.struct("site_name", "latitude", "longitude", "state"), arrival_order()).alias("_f"),
+        F.min(arrival_order()).alias("first_seen"),
     )
-    return first.select("site_code", "_f.site_name", "_f.latitude", "_f.longitude", "_f.state")
+    arrival = ["first_seen"] if with_arrival else []
+    return first.select("site_code", "_f.site_name", "_f.latitude", "_f.longitude", "_f.state", *arrival)
 
 
 def listing_order(payloads: DataFrame) -> DataFrame:

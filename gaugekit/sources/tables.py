@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugekit.schemas import TABLE_SCHEMAS
-from gaugekit.sources.store import exists
+from gaugekit.sources.files import exists
 
 
 def table_path(data_dir: str, name: str) -> str:

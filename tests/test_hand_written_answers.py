@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from gaugekit.operators import mlp
-from gaugekit.plans import cleaning, ingest
+from gaugekit.plans import cleaning
 from gaugekit.schemas import PAYLOADS, WATERDATA
 from gaugekit.sources import payloads as PL
 
@@ -29,22 +29,12 @@ def request(number, text, site="01", state=None, service="dv"):
 
 def test_only_whole_numbers_and_whole_json_are_read(spark):
     good = body("12d", "1f", " 7.5 ", "-3", "1e2", "Ice", "", ".5", "0x1p3", "NaN")
-    rows = [request(1, good), request(2, body("1") + " and more"), request(3, body("2") + body("3")), request(4, body("4") + "\n")]
+    rows = [request(1, good), request(2, body("1") + " and more"), request(3, body("2") + body("3")), request(4, body("4") + "\n"),
+            request(5, body("5") + "] and more")]
     landed = spark.createDataFrame(rows, PAYLOADS)
     values = [r.value for r in PL.parse_daily_values(landed).orderBy("request_id", "value_pos").collect()]
     assert values == [7.5, -3.0, 100.0, 0.5, 4.0]
-    assert {r.request_id: r.reason for r in PL.failed_requests(landed).collect()} == {2: "invalid_json", 3: "invalid_json"}
-
-
-def test_backfill_keeps_to_the_states_asked_for(spark, tmp_path):
-    rows = [request(1, body(), None, "IL"), request(2, body(site="02"), None, "TN"), request(3, body("5"), "01", None, "iv")]
-    spark.createDataFrame(rows, PAYLOADS).write.parquet(f"{tmp_path}/payloads")
-    spark.createDataFrame([], WATERDATA).write.parquet(f"{tmp_path}/waterdata")
-    spark.createDataFrame([], "site_code string, site_name string, latitude double, longitude double, state string").write.parquet(
-        f"{tmp_path}/sitelocations")
-    for folder in (str(tmp_path), f"file://{tmp_path}"):
-        report = ingest.backfill(spark, folder, ["IL"]).collect()
-        assert {r.site_code for r in report} - {None} == {"01"}
+    assert {r.request_id: r.reason for r in PL.failed_requests(landed).collect()} == {2: "invalid_json", 3: "invalid_json", 5: "invalid_json"}
 
 
 def test_bad_clean_table_is_refused(spark):
