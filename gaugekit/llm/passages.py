@@ -9,6 +9,10 @@ windows have equal ones. A stretch is all windows of one anchor. One whose ancho
 unique cannot repeat, and one that equals an earlier stretch repeats whole. Only where an
 anchor stands in different stretches, at the ends of passages, are single windows compared.
 
+Anchors are counted first, by their hashes alone. The repeated ones set bits in a filter
+of fixed size, through which every text is read again, so that stretches of unique words
+never leave the task that reads them. The few that pass by chance match nothing later.
+
 Repeated windows that touch are one span, as are those that a few changed words separate
 in the same copy.
 """
@@ -29,11 +33,12 @@ LENGTH = 20
 RUN = 8
 # So many changed words do not split a span.
 CHANGED = 5
+# The filter of repeated anchors has so many parts, each of so many bits.
+PARTS, PART_BITS = 128, 1 << 20
 
 
-def _stretches(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
-    """Each text's stretches: first window, how many, the anchor's hash, and that of all their words."""
-    words = Words(data, bounds, TERMS, lower=True)
+def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All stretches: text, first window, number of windows, and the anchor's hash."""
     number = np.arange(max(0, len(words.starts) - RUN + 1))
     runs = words.ranges(number, number + RUN)
     least, width = (runs & np.uint64(0xFFFFFFFF00000000)) | number.astype(np.uint64), 1
@@ -45,11 +50,52 @@ def _stretches(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
     text = np.searchsorted(words.first, start, side="right") - 1
     opens = np.flatnonzero(np.diff(anchor, prepend=-1) | (np.diff(text, prepend=-1) != 0))
     n = np.diff(np.append(opens, len(start)))
-    first, text = start[opens], text[opens]
+    return text[opens], start[opens], n, runs[anchor[opens]].view(np.int64)
+
+
+def _anchors(data: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
+    """The anchor's hash of each stretch of each text."""
+    text, _, _, anchor = _anchored(Words(data, bounds, TERMS, lower=True))
+    return {"anchors": list_column(anchor, np.searchsorted(text, np.arange(len(bounds))))}
+
+
+def _slot(anchor: np.ndarray) -> np.ndarray:
+    return anchor & (PARTS * PART_BITS - 1)
+
+
+def _repeated_anchors(texts: DataFrame) -> np.ndarray:
+    """The filter: a bit for the slot of every anchor that stands in two places or more."""
+    anchors = map_texts(texts.select("text"), _anchors, "anchors array<bigint>").select(F.explode("anchors").alias("anchor"))
+    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    part = (F.col("anchor").bitwiseAND(PARTS * PART_BITS - 1) / PART_BITS).cast("int")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            slot = _slot(batch.column("anchor").to_numpy())
+            for part in np.unique(slot // PART_BITS).tolist():
+                held.setdefault(part, np.zeros(PART_BITS, dtype=bool))[slot[slot // PART_BITS == part] % PART_BITS] = True
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(list(held), pa.int32()), "bits": pa.array([np.packbits(b).tobytes() for b in held.values()], pa.binary()),
+        })
+
+    out = np.zeros((PARTS, PART_BITS // 8), dtype=np.uint8)
+    for row in repeated.select("anchor").repartition(part).mapInArrow(gather, "part int, bits binary").collect():
+        out[row.part] |= np.frombuffer(row.bits, dtype=np.uint8)
+    return out.ravel()
+
+
+def _stretches(data: np.ndarray, bounds: np.ndarray, repeated: np.ndarray) -> dict[str, object]:
+    """Each text's stretches that may repeat: first window, how many, the anchor's hash, and that of all their words."""
+    words = Words(data, bounds, TERMS, lower=True)
+    text, first, n, anchor = _anchored(words)
+    slot = _slot(anchor)
+    kept = (repeated[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+    text, first, n, anchor = text[kept], first[kept], n[kept], anchor[kept]
     held = pa.StructArray.from_arrays(
         [
             pa.array((first - words.first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
-            pa.array(runs[anchor[opens]].view(np.int64)), pa.array(words.ranges(first, first + n + LENGTH - 1).view(np.int64)),
+            pa.array(anchor), pa.array(words.ranges(first, first + n + LENGTH - 1).view(np.int64)),
         ],
         ["at", "n", "anchor", "code"],
     )
@@ -96,15 +142,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Spans that repeat earlier words: ``doc_id``, ``row`` (a hash of id and text), ``start`` and ``stop`` (words), ``class_doc_id``."""
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     added = "stretches array<struct<at:int,n:int,anchor:bigint,code:bigint>>"
-    stretches = map_texts(texts, _stretches, added).select("doc_id", "row", F.inline("stretches"))
-    mixed = (F.min("code") != F.max("code")).alias("mixed")
-    anchors = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"), mixed).where("places > 1").drop("places")
-    found = join_small(stretches, anchors.checkpoint(), "anchor").checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(texts))
+    stretches = map_texts(texts, lambda data, bounds: _stretches(data, bounds, shared.value), added)
+    found = stretches.select("doc_id", "row", F.inline("stretches")).checkpoint()
     place = F.struct("doc_id", "row", "at")
-    firsts = found.groupBy("anchor", "code", "n", "mixed").agg(F.min(place).alias("first")).checkpoint()
-    later = join_small(found, firsts.select("anchor", "code", "first"), ["anchor", "code"]).where(place != F.col("first"))
+    alike = found.groupBy("anchor", "code", "n").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).checkpoint()
+    again = alike.where("places > 1").select("anchor", "code", "first")
+    later = join_small(found, again, ["anchor", "code"]).where(place != F.col("first"))
 
-    edges = firsts.where("mixed").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.at", "n")).alias("wanted"))
+    mixed = alike.groupBy("anchor").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least < most").select("anchor")
+    edges = alike.join(mixed, "anchor").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.at", "n")).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = join_small(texts, edges.checkpoint(), "row").mapInArrow(_windows, f"doc_id {kind}, row long, at int, code long").checkpoint()
     begun = windows.groupBy("code").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
