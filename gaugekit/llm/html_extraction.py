@@ -10,7 +10,9 @@ Extraction then reads that container whole: a paragraph that happens to equal
 another page's stays.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-styles are never content, wherever they stand. A page in which its host's container
+styles are never content, wherever they stand. Some are known only by a name, which
+can mislead: an element that holds an article or the page's heading, and most of the
+page's text, is content whatever it is called. A page in which its host's container
 is missing gives the text of its ``article`` or ``main``, else all its remaining text.
 Null and empty pages give an empty text.
 """
@@ -28,14 +30,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugekit.llm.frames import join_small
+from gaugekit.llm.tokens import bound_batches
 
 # Elements whose text is never part of an article.
-ASIDE_TAGS = {"script", "style", "noscript", "template", "head", "nav", "header", "footer", "aside", "form", "button",
-              "select", "textarea", "iframe", "svg"}
+ASIDE_TAGS = {"script", "style", "noscript", "template", "head", "nav", "header", "footer", "aside", "button", "select",
+              "textarea", "iframe", "svg"}
 # Words in an element's class, id or role that say the same.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
                "notice", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"}
+COMMENT_NAMES = {"comment", "comments"}
+# Parts of a class name that say what a page has or lacks, not what the element is.
+LAYOUT_WORDS = {"no", "has", "with", "without", "wrap", "wrapper", "enabled", "disabled"}
+# What an article is found by, inside an element whose name is misleading.
+ARTICLE_TAGS = {"article", "main", "h1"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
                "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u",
@@ -45,14 +53,31 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "blockquote", "nav", "aside"}
 
+# Deeper elements stand beside their parents instead of in them, as in browsers.
+MAX_DEPTH = 400
+
+# Pages of the hosts' references are sent to every task up to so many bytes.
+SMALL_BYTES = 64 << 20
+
 SPACE = re.compile(r"\s+")
 
 
+def aside_names(names: str) -> set[str]:
+    """What an element's class, id and role call it, as far as that is never content."""
+    found = set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words.isdisjoint(LAYOUT_WORDS):
+            found |= words & ASIDE_NAMES
+    return found
+
+
 class Node:
-    __slots__ = ("children", "label", "tag", "aside", "blocks", "size", "shape", "content")
+    __slots__ = ("children", "label", "tag", "aside", "doubtful", "blocks", "size", "shape", "content")
 
-    def __init__(self, tag: str, label: str, aside: bool):
-        self.tag, self.label, self.aside = tag, label, aside
+    def __init__(self, tag: str, label: str, aside: bool, doubtful: bool = False):
+        """``doubtful``: an aside only by its name, which its content may overrule."""
+        self.tag, self.label, self.aside, self.doubtful = tag, label, aside, doubtful
         self.children: list[Node] = []
         self.blocks: list[str] = []
 
@@ -94,8 +119,11 @@ class TreeBuilder(HTMLParser):
         if tag in CLOSED_BY:
             self.close_up_to(CLOSED_BY[tag], SCOPES)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        aside = self.open[-1].aside or tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        node = Node(tag, f"{tag}.{names}" if names else tag, aside)
+        called = aside_names(names)
+        aside = tag in ASIDE_TAGS or not called.isdisjoint(COMMENT_NAMES)
+        node = Node(tag, f"{tag}.{names}" if names else tag, aside, bool(called) or tag == "form")
+        if len(self.open) > MAX_DEPTH:
+            self.open.pop()
         self.open[-1].children.append(node)
         self.open.append(node)
 
@@ -114,12 +142,36 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section such as ``<![if ...]>`` is a comment to browsers, whatever it says."""
+        return self.parse_bogus_comment(i, 0)
+
+    def settle_asides(self) -> None:
+        """Decide on doubtful asides by what they hold, and pass each decision on to all elements inside."""
+        nodes = [self.root]
+        for node in nodes:
+            if node.aside:
+                for child in node.children:
+                    child.aside = True
+            nodes += node.children
+        length, article = {}, {}
+        for node in reversed(nodes):
+            length[id(node)] = 0 if node.aside else sum(map(len, node.blocks)) + sum(length[id(c)] for c in node.children)
+            article[id(node)] = not node.aside and (node.tag in ARTICLE_TAGS or any(article[id(c)] for c in node.children))
+        for node in nodes:
+            if node.doubtful and not (article[id(node)] and 2 * length[id(node)] > length[id(self.root)]):
+                node.aside = True
+            if node.aside:
+                for child in node.children:
+                    child.aside = True
+
 
 def parse(html: str | None) -> TreeBuilder:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
     builder.flush()
+    builder.settle_asides()
     return builder
 
 
@@ -246,9 +298,11 @@ def host() -> Column:
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """``_site`` and ``content``: the path of the container that varies most over each host's pages."""
+    bound_batches(pages.sparkSession)
     known = pages.where(F.length("html") > 0).select("page_id", host().alias("_site"), "html")
     typical = known.groupBy("_site").agg(F.min_by("html", F.xxhash64("page_id", "html")).alias("reference")).checkpoint()
-    pairs = join_small(known, typical, "_site").select("_site", "html", "reference")
+    small = (typical.agg(F.sum(F.octet_length("reference"))).first()[0] or 0) <= SMALL_BYTES
+    pairs = known.join(F.broadcast(typical) if small else typical, "_site").select("_site", "html", "reference")
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trees: dict[str, TreeBuilder] = {}

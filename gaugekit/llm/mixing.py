@@ -99,7 +99,7 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, each row as often as it is taken."""
-    sources = plan(_sized(docs).checkpoint())
+    sources = plan(_sized(docs).checkpoint()).drop("source_size", "target")
     drawn = docs.withColumn("_draw", F.xxhash64("doc_id", "text"))
     chosen = join_small(drawn, sources, drawn["source"].eqNullSafe(F.col("_source")))
     names = [F.col(f"`{c}`") for c in docs.columns]

@@ -21,8 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugekit.llm.frames import join_small
+
 BUCKETS = 1 << 16
-TRUSTED_ROWS = 20_000
 SMOOTHING = 2.0
 # A text is kept while its mean log-likelihood ratio is at least this.
 THRESHOLD = -0.1
@@ -103,17 +104,14 @@ def with_codes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_codes", bind(words, coded))
 
 
-def ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: the log-likelihood ratio of each bucket, trusted against all.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents, of which about
-    ``trusted_rows``, drawn by a hash of the id, are counted. The corpus is
-    counted whole.
+    ``trusted`` holds the ``doc_id`` of trusted documents. They and the corpus are
+    counted whole, in one pass.
     """
-    known = trusted.select("doc_id").dropna().distinct()
-    share = min(1.0, trusted_rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).withColumn("_trusted", F.lit(1))
-    marked = with_codes(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left"))
+    known = trusted.select("doc_id").dropna().distinct().withColumn("_trusted", F.lit(1)).checkpoint()
+    marked = with_codes(join_small(docs.select("doc_id", "text"), known, "doc_id", "left"))
     grams = F.flatten(F.array("_codes.words", "_codes.pairs"))
     counts = (
         marked.select("_trusted", F.explode(grams).alias("code"))
@@ -128,7 +126,7 @@ def ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS
     return table.select(F.coalesce(F.transform(ratio, lambda r: F.coalesce(r, F.lit(0.0))), F.array().cast("array<double>")).alias("ratios"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per document: the counts of the base rules, their verdict, the mean ratio, and whether it is kept."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
@@ -140,7 +138,7 @@ def judge(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS)
         return F.try_divide(total(total(F.lit(0.0), codes["words"]), codes["pairs"]), F.size(codes["words"]) * 2)
 
     # A constant of the plan: as a joined column it would be copied into every row.
-    digits = ",".join(f"{r:.5f}" for r in ratios(docs, trusted, trusted_rows).first()["ratios"])
+    digits = ",".join(f"{r:.5f}" for r in ratios(docs, trusted).first()["ratios"])
     table = F.split(F.lit(digits), ",").cast("array<double>")
     coded = with_codes(docs.select("doc_id", "text"))
     counted = coded.select(

@@ -304,3 +304,25 @@ def test_components_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     found = {r.node: r.root for r in frames.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(101, 141)} | {i: 500 for i in range(501, 560)}
+
+
+ARTICLE = "<h1>Title</h1><p>A text that is long enough.</p><p>More.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 1200 + ARTICLE + "</div>" * 1200,
+    "<![foo[bar]]>" + ARTICLE,
+    f'<div class="no-sidebar">{ARTICLE}</div><div class="sidebar">Links</div>',
+    f'<div class="content-sidebar-wrap">{ARTICLE}</div>',
+    f'<article class="post share-enabled">{ARTICLE}</article><div class="share">Share</div>',
+    f'<form id="page"><div class="menu">Home</div>{ARTICLE}<div class="site-footer">End</div></form>',
+    f'{ARTICLE}<div class="comments"><article class="comment"><h1>Me too</h1><p>{"long " * 99}</p></article></div>',
+])
+def test_misleading_pages_give_their_article(page):
+    assert html_extraction.main_text(page, None) == "Title\nA text that is long enough.\nMore."
+
+
+def test_mix_of_documents_with_the_names_it_uses(docs):
+    named = docs.withColumns({"target": F.lit("t"), "source_size": F.lit("s")})
+    mixed = mixing.mixed_documents(named)
+    assert mixed.columns == named.columns and mixed.count() > 0
