@@ -147,11 +147,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = stretches.select("doc_id", "row", F.inline("stretches")).checkpoint()
     place = F.struct("doc_id", "row", "at")
     alike = found.groupBy("anchor", "code", "n").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).checkpoint()
-    again = alike.where("places > 1").select("anchor", "code", "first")
-    later = join_small(found, again, ["anchor", "code"]).where(place != F.col("first"))
+    # Equal words have equal anchors, so the hash of the words is enough to join by.
+    again = alike.where("places > 1").select("code", "first")
+    later = join_small(found.drop("anchor"), again, "code").where(place != F.col("first"))
 
     mixed = alike.groupBy("anchor").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least < most").select("anchor")
-    edges = alike.join(mixed, "anchor").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.at", "n")).alias("wanted"))
+    begins = alike.select("anchor", "first.row", "first.at", "n")
+    edges = begins.join(mixed, "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = join_small(texts, edges.checkpoint(), "row").mapInArrow(_windows, f"doc_id {kind}, row long, at int, code long").checkpoint()
     begun = windows.groupBy("code").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
