@@ -16,7 +16,7 @@ from gaugekit.operators.audit import leakage_audit
 from gaugekit.operators.mlp import Network
 from gaugekit.operators.scaling import Scaler
 from gaugekit.plans import cleaning, estimates, model
-from gaugekit.schemas import DERIVED_FEATURES, FEATURE_NAMES, MODELLING_COLUMNS, SITELOCATIONS, WATERDATA
+from gaugekit.schemas import FEATURE_NAMES, MODELLING_COLUMNS, SITELOCATIONS, WATERDATA
 from tests.conftest import compare_with_sql
 
 WIDTH = len(FEATURE_NAMES)
