@@ -289,6 +289,16 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixture(docs).count() == docs.count() and mixing.mixture(empty).count() == 0
 
 
+def test_short_texts_are_drawn_likelier_and_a_long_one_breaks_no_target(spark):
+    rows = [(i, "w " * (2 if i % 2 else 32), "ab"[i % 4 < 2]) for i in range(8000)] + [(-1, "w " * 60_000, "b")]
+    found = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    totals = found.groupBy("source_size").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(totals) == 2 and all(abs(r.taken - r.target) <= 32 for r in totals)
+    less = found.where("target < source_size and size < 60000").groupBy("size").agg(F.avg("taken") / F.first("size")).collect()
+    share = dict(map(tuple, less))
+    assert 0.1 < share[32] < share[2] - 0.1
+
+
 def test_shards_are_near_equal_and_slots_gapless(spark, docs, empty):
     rows = [(i, "copy" if i % 3 == 0 else "t" * (i % 50) + str(i)) for i in range(6000)]
     found = sharding.assignments(spark.createDataFrame(rows, "doc_id long, text string"), 8)
