@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gaugekit.functions.measures import is_real_value, nan_to_null, out_of_range
@@ -79,16 +79,22 @@ def missing_patterns(readings: DataFrame, min_rows: int = 100, top: int = 20) ->
     )
 
 
+_MARKER_COUNTS = {
+    "discharge_999": "discharge",
+    "gage_999": "gage_height",
+    "temp_999": "temperature",
+    "do_999": "dissolved_oxygen",
+    "elev_999": "stream_elevation",
+}
+
+
+def _marker_counts() -> list:
+    return [F.count_if(F.col(m) == SENTINEL).alias(name) for name, m in _MARKER_COUNTS.items()]
+
+
 def sentinel_audit(clean: DataFrame) -> DataFrame:
     """-999 markers still present in each measure; zero on a clean table."""
-    names = {
-        "discharge_999": "discharge",
-        "gage_999": "gage_height",
-        "temp_999": "temperature",
-        "do_999": "dissolved_oxygen",
-        "elev_999": "stream_elevation",
-    }
-    return clean.agg(*[F.count_if(F.col(m) == SENTINEL).alias(name) for name, m in names.items()])
+    return clean.agg(*_marker_counts())
 
 
 def duplicate_keys(readings: DataFrame, top: int = 25) -> DataFrame:
@@ -107,22 +113,34 @@ def range_audit(clean: DataFrame) -> DataFrame:
     return clean.agg(*_range_counts())
 
 
+_PRESENT_COUNTS = {"discharge": "discharge", "gage": "gage_height", "temp": "temperature", "do": "dissolved_oxygen"}
+
+
+def _present_counts() -> list:
+    present = [F.count(m).alias(f"has_{s}") for s, m in _PRESENT_COUNTS.items()]
+    return [F.count(F.lit(1)).alias("total_records"), *present]
+
+
 def missing_summary(clean: DataFrame) -> DataFrame:
     """Non-NULL counts and percent missing of four measures after cleaning."""
-    short = {"discharge": "discharge", "gage": "gage_height", "temp": "temperature", "do": "dissolved_oxygen"}
-    counts = clean.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        *[F.count(m).alias(f"has_{s}") for s, m in short.items()],
-    )
-    return counts.select(
-        "*",
-        *[
-            rounded_percent(F.col("total_records") - F.col(f"has_{s}"), F.col("total_records")).alias(
-                f"pct_missing_{s}"
-            )
-            for s in short
-        ],
-    )
+    return missing_shares(clean.agg(*_present_counts()))
+
+
+def missing_shares(counts: DataFrame) -> DataFrame:
+    """``missing_summary`` from a row that holds its counts, such as that of ``clean_audit``."""
+    total = F.col("total_records")
+    shares = [rounded_percent(total - F.col(f"has_{s}"), total).alias(f"pct_missing_{s}") for s in _PRESENT_COUNTS]
+    return counts.select("total_records", *[f"has_{s}" for s in _PRESENT_COUNTS], *shares)
+
+
+def clean_audit(clean: DataFrame) -> DataFrame:
+    """The counts of ``sentinel_audit``, ``range_audit`` and ``missing_summary`` in one row, from one scan."""
+    return clean.agg(*_marker_counts(), *_range_counts(), *_present_counts())
+
+
+def bad_values(audit: Row) -> dict[str, int]:
+    """From the row of ``clean_audit``: the counts of markers and of values out of range that are not zero."""
+    return {name: audit[name] for name in (*_MARKER_COUNTS, *_RANGE_COUNTS) if audit[name]}
 
 
 def extreme_events(clean: DataFrame, site: str = "13555555", threshold: float = 1_000_000.0) -> DataFrame:

@@ -4,11 +4,11 @@
 every year before the test year. The draw is by a seeded 64-bit hash of the
 row key, so it is repeatable and independent of partitioning and row order.
 
-It never ranks a whole year in one task: rows fall into 2 ** 20 hash buckets
-per year (the bucket is the hash's top bits, so bucket order agrees with hash
-order), bucket sizes are counted (a table of at most years x 2 ** 20 rows),
-their running totals say how many rows each bucket may still give, and the
-rank that decides runs only within a (year, bucket) group.
+It never ranks a whole year, and never moves whole rows. The keys of the earlier
+years are computed once and fall into 2 ** 20 hash buckets per year (the bucket is
+the hash's top bits, so bucket order agrees with hash order). Running totals of the
+bucket sizes show in which bucket a year's draw ends; only that bucket is ranked.
+This gives one cut for each year, which every row is then compared with.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugekit.operators.frame import MODELLING_FRAME_SQL
+from gaugekit.session import materialize
 
-# 2 ** 20 buckets per year: a (year, bucket) ranking group stays near 100,000
-# rows even for a year of 10**11 readings, and the bucket-size table holds
-# at most a million rows per year, however many readings there are.
+# 2 ** 20 buckets per year: the ranked bucket stays near 100,000 rows even for a
+# year of 10**11 readings, and the bucket-size table holds at most a million rows
+# per year, however many readings there are.
 BUCKET_BITS = 20
 
 
@@ -44,6 +45,10 @@ def draw_hash(seed: int = 42) -> F.Column:
     return F.xxhash64(F.lit(seed), F.col("site_code"), F.col("date"))
 
 
+def _draw_order() -> F.Column:
+    return F.struct("_h", "site_code", "date")
+
+
 def split_balanced(frame: DataFrame, test_year: int = 2024, fraction: float = 0.15,
                    seed: int = 42, bits: int = BUCKET_BITS) -> DataFrame:
     """Test is ``test_year``; exactly floor(fraction * n_y) of each earlier year is validation.
@@ -52,29 +57,28 @@ def split_balanced(frame: DataFrame, test_year: int = 2024, fraction: float = 0.
     sets the number of hash buckets per year (2 ** bits); the draw is the
     same for any number of buckets.
     """
-    columns = frame.columns
     year = F.year("date")
     rows = frame.filter(year <= test_year).withColumns({"_year": year, "_h": draw_hash(seed)})
-    rows = rows.withColumn("_bucket", F.shiftright("_h", 64 - bits))
+    cuts = _last_drawn(rows.filter(F.col("_year") < test_year), fraction, bits)
+    split = (
+        F.when(F.col("_year") == test_year, F.lit("test"))
+        .when(_draw_order() <= F.col("_cut"), F.lit("validation"))
+        .otherwise(F.lit("train"))
+    )
+    return rows.join(F.broadcast(cuts), "_year", "left").select(*frame.columns, split.alias("split"))
 
-    earlier = rows.filter(F.col("_year") < test_year)
-    sizes = earlier.groupBy("_year", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+
+def _last_drawn(earlier: DataFrame, fraction: float, bits: int) -> DataFrame:
+    """Per year, ``_cut``: the place in draw order of its last validation row. No row for a year that gives none."""
+    keys = materialize(earlier.select("_year", F.shiftright("_h", 64 - bits).alias("_bucket"), "_h", "site_code", "date"))
+    sizes = keys.groupBy("_year", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     by_bucket = Window.partitionBy("_year").orderBy("_bucket")
-    whole_year = Window.partitionBy("_year")
-    quotas = sizes.select(
-        "_year",
-        "_bucket",
-        (F.sum("_n").over(by_bucket) - F.col("_n")).alias("_before"),
-        F.floor(F.sum("_n").over(whole_year) * F.lit(fraction)).alias("_quota"),
-    )
-    in_bucket = Window.partitionBy("_year", "_bucket").orderBy("_h", "site_code", "date")
-    ranked = earlier.withColumn("_rank", F.row_number().over(in_bucket)).join(quotas, ["_year", "_bucket"])
-    drawn = ranked.withColumn(
-        "split",
-        F.when(F.col("_before") + F.col("_rank") <= F.col("_quota"), F.lit("validation")).otherwise(F.lit("train")),
-    ).select(*columns, "split")
-    test = rows.filter(F.col("_year") == test_year).select(*columns, F.lit("test").alias("split"))
-    return drawn.unionByName(test)
+    quota = F.floor(F.sum("_n").over(Window.partitionBy("_year")) * F.lit(fraction))
+    filled = sizes.select("_year", "_bucket", "_n", (quota - F.sum("_n").over(by_bucket) + F.col("_n")).alias("_left"))
+    last = filled.filter((F.col("_left") > 0) & (F.col("_left") <= F.col("_n"))).drop("_n")
+    in_order = Window.partitionBy("_year").orderBy("_h", "site_code", "date")
+    ranked = keys.join(F.broadcast(last), ["_year", "_bucket"]).withColumn("_rank", F.row_number().over(in_order))
+    return ranked.filter(F.col("_rank") == F.col("_left")).select("_year", _draw_order().alias("_cut"))
 
 
 def split_summary(splits: DataFrame, frame: DataFrame, target: str = "discharge") -> DataFrame:

@@ -17,7 +17,7 @@ from gaugekit.operators import profile as P
 from gaugekit.operators import rating as R
 from gaugekit.operators import split as S
 from gaugekit.schemas import WATERDATA
-from gaugekit.session import new_run_dir
+from gaugekit.session import materialize, new_run_dir
 from gaugekit.sources import tables
 
 
@@ -59,19 +59,21 @@ def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     C.write_clean_table(_clean(spark, data_dir), out)
     back = spark.read.parquet(out)
     clean = back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in WATERDATA.fields])
-    verify_clean(clean)
-    P.missing_summary(clean).write.parquet(os.path.join(folder, "missing_summary"))
+    P.missing_shares(verify_clean(clean)).write.parquet(os.path.join(folder, "missing_summary"))
     return clean
 
 
-def verify_clean(clean: DataFrame) -> None:
-    """Raise an error if a clean table still holds markers, values out of range, or a site's day twice."""
-    for audit in (P.sentinel_audit, P.range_audit):
-        found = {name: count for name, count in audit(clean).first().asDict().items() if count}
-        if found:
-            raise ValueError(f"the clean table still holds bad values: {found}")
+def verify_clean(clean: DataFrame) -> DataFrame:
+    """Raise an error if a clean table still holds markers, values out of range, or a site's day twice.
+
+    Returns the audit's row of counts. The measures are scanned once, and the keys once.
+    """
+    audit = materialize(P.clean_audit(clean))
+    if found := P.bad_values(audit.first()):
+        raise ValueError(f"the clean table still holds bad values: {found}")
     if repeated := P.duplicate_keys(clean, 1).first():
         raise ValueError(f"the clean table holds a site's day twice: {repeated.site_code}, {repeated.date}")
+    return audit
 
 
 def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import date, datetime
 
 import pytest
 
-from gaugekit.operators import mlp
-from gaugekit.plans import cleaning
-from gaugekit.schemas import PAYLOADS, WATERDATA
+from gaugekit.operators import features, mlp, profile, scaling
+from gaugekit.plans import cleaning, ingest
+from gaugekit.schemas import FEATURE_NAMES, PAYLOADS, SITELOCATIONS, WATERDATA
 from gaugekit.sources import payloads as PL
+from gaugekit.sources import writers
 
+DAY = date(2020, 5, 1)
 
-def body(*values, site="01"):
+
+def series(*values, site="01"):
     readings = [{"value": v, "qualifiers": [], "dateTime": "2020-05-01T00:00:00.000"} for v in values]
-    return json.dumps({"value": {"timeSeries": [{
+    return {
         "sourceInfo": {"siteName": "A", "siteCode": [{"value": site}], "geoLocation": {"geogLocation": {"latitude": 1.0, "longitude": 2.0}}},
         "variable": {"variableCode": [{"value": "00060"}], "variableDescription": "Flow"},
         "values": [{"value": readings}],
-    }]}})
+    }
+
+
+def body(*values, site="01"):
+    return json.dumps({"value": {"timeSeries": [series(*values, site=site)]}})
 
 
 def request(number, text, site="01", state=None, service="dv"):
@@ -50,3 +58,75 @@ def test_training_needs_validation_rows(spark):
     rows = spark.createDataFrame([([1.0, 2.0], 1.0)] * 20, "features array<double>, label double")
     with pytest.raises(ValueError, match="validation"):
         mlp.train(rows, rows.limit(0), 2, mlp.MLPConfig(epochs=1, workers=1))
+
+
+def test_stored_rows_are_read_as_they_stand(spark, tmp_path):
+    rows = [(1, "00000003", DAY, -999.0, None, 2.0, math.nan, 1.5), (2, "00000003", DAY, -999.0, None, 2.0, 7.0, 1.5)]
+    spark.createDataFrame(rows, WATERDATA).write.parquet(str(tmp_path / "waterdata.parquet"))
+    found = cleaning.table_scan(spark, str(tmp_path))
+    assert found.schema.simpleString() == WATERDATA.simpleString()
+    assert [str(tuple(r)) for r in found.orderBy("id").collect()] == [str(r) for r in rows]
+
+
+def test_clean_table_is_written_by_year_with_what_it_lacks(spark, tmp_path):
+    rows = [(2, "01", DAY, 5.0, -999.0, None, 3.0, None), (1, "01", DAY, -4.0, 2.0, None, 50.0, 51.0),
+            (3, "01", date(2021, 5, 1), 2e6, math.nan, -999.0, -50.5, 50.0)]
+    spark.createDataFrame(rows, WATERDATA).write.parquet(str(tmp_path / "waterdata.parquet"))
+    found = cleaning.clean_dataset(spark, str(tmp_path))
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [
+        (1, "01", DAY, None, 2.0, None, 50.0, None), (3, "01", date(2021, 5, 1), 2e6, None, None, None, 50.0)]
+    folder = found.inputFiles()[0].split("/waterdata_clean/")[0]
+    assert {f.split("/")[-2] for f in found.inputFiles()} == {"year=2020", "year=2021"}
+    lacks = spark.read.parquet(f"{folder}/missing_summary")
+    assert lacks.collect() == profile.missing_summary(found).collect() and lacks.first().pct_missing_discharge == 50.0
+
+
+def scaled_by_hand(spark):
+    """Three rows of two inputs, with means 2 and 0 and deviations of the root of 2/3 and of 0.1."""
+    rows = [("a", date(2020, 1, n), [float(n), x], 10.0 * n) for n, x in ((1, 0.0), (2, 0.7), (3, -0.9))]
+    assembled = spark.createDataFrame(rows, "site_code string, date date, features array<double>, label double")
+    return scaling.standardize(assembled, scaling.Scaler([2.0, 0.0], [math.sqrt(2 / 3), 0.1], 20.0, 10.0))
+
+
+def test_scaled_and_clipped_values(spark):
+    scaled = scaled_by_hand(spark)
+    found = {r.date.day: [*r.features_scaled, r.label_scaled] for r in scaled.collect()}
+    side = math.sqrt(1.5)
+    assert found == {n: pytest.approx(x) for n, x in {1: [-side, 0, -1], 2: [0, 7, 0], 3: [side, -9, 1]}.items()}
+    clipped = {r.date.day: [*r.features_clipped, r.label_scaled] for r in scaling.clip_scaled(scaled).collect()}
+    assert clipped == {n: pytest.approx(x) for n, x in {1: [-side, 0, -1], 2: [0, 5, 0], 3: [side, -5, 1]}.items()}
+
+
+def test_profile_of_scaled_values(spark):
+    scaled = scaled_by_hand(spark)
+    found = scaling.scaled_profile(scaled, scaling.clip_scaled(scaled)).first()
+    # Six cells after clipping: two of the root of 1.5 either side of 0, two of 5 either side, and two zeros.
+    assert tuple(found) == pytest.approx((-9, 7, -5, 5, 0, math.sqrt((2 * 1.5 + 2 * 25) / 6), 0, math.sqrt(2 / 3)))
+
+
+def test_feature_tables_come_back_as_written_and_are_replaced_whole(spark, tmp_path):
+    derived = [float(i) for i in range(2, len(FEATURE_NAMES))]
+    rows = [(site, DAY, 3.0, 0.0, 1.0, None, None, 40.0, -90.0, "IL", derived, split)
+            for site, split in (("00000003", "train"), ("3", "train"), ("04", "test"))]
+    table = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in writers.FEATURE_TABLE.fields))
+    path = str(tmp_path / "features")
+    names = writers.write_features(table, path).collect()
+    assert [tuple(r) for r in names] == list(enumerate(FEATURE_NAMES))
+    assert (names[0].name, names[1].name, names[57].name) == ("gage_height", "stream_elevation", "encoded_site_code")
+    back = writers.read_features(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    inputs = features.assemble_features(back.where("site_code = '04'")).first()
+    assert inputs.features == [0.0, 1.0, *derived] and inputs.label == 3.0
+    writers.write_features(table.where("split = 'test'"), path)
+    assert [r.site_code for r in writers.read_features(spark, path).collect()] == ["04"]
+
+
+def test_sample_load_takes_the_first_listed_sites(spark, tmp_path):
+    listing = json.dumps({"value": {"timeSeries": [series(site=site) for site in ("09", "02", "05")]}})
+    rows = [request(1, listing, site=None, state="TX", service="iv")]
+    rows += [request(n, body(str(n), site=site), site=site, service="iv") for n, site in ((2, "02"), (3, "05"), (4, "09"))]
+    for name, held, schema in (("payloads", rows, PAYLOADS), ("waterdata", [], WATERDATA), ("sitelocations", [], SITELOCATIONS)):
+        spark.createDataFrame(held, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    added = ingest.sample_ingest(spark, str(tmp_path), sites=2)
+    assert sorted((r.site_code, r.date, r.discharge) for r in added.collect()) == [("02", DAY, 2.0), ("09", DAY, 4.0)]
+    assert ingest.sample_ingest(spark, str(tmp_path), sites=2, first="2021-01-01").count() == 0
