@@ -2,26 +2,29 @@
 
 A payload row holds one request and its JSON response text. Bodies are parsed
 once with a declared schema (``from_json``); series and readings are
-flattened with ``posexplode``, which keeps each element's position, because
+flattened with ``posexplode_outer``, which keeps each element's position, because
 several results depend on payload order. Everything runs as built-in
-expressions inside whole-stage code generation; no Python touches a body.
+expressions; no Python touches a body.
 
-Rows that landed twice are identical copies (same ``request_id``), so they
-collapse on their keys after parsing: the small parsed columns are
-deduplicated rather than the large bodies shuffled.
+Spark repeats an expression below a filter that uses it. Filters here therefore only
+use generated columns, which stand above the parse, so that no body is parsed twice.
+
+Rows that landed twice are identical copies, so what is parsed from them is too:
+``distinct`` removes it by hashing, and neither bodies are shuffled nor readings sorted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugekit.schemas import BODY, NO_DATA
 
-CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType([*BODY.fields, T.StructField(CORRUPT, T.StringType())])
-_REQUEST = ["request_id", "service", "state", "site_code", "fetched_at"]
+# A body is parsed as the only element of a list in an object that goes on after it.
+_WRAPPED = T.StructType([T.StructField("bodies", T.ArrayType(BODY)), T.StructField("end", T.IntegerType())])
 
 
 def spread_for_parsing(payloads: DataFrame) -> DataFrame:
@@ -41,23 +44,23 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
 
 def parse_body(payloads: DataFrame) -> DataFrame:
     """Adds ``_json``, the parsed body (NULL when there is no body)."""
-    payloads = spread_for_parsing(payloads)
-    return payloads.withColumn(
-        "_json", F.from_json("body", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    )
+    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"end":1}'))
+    return spread_for_parsing(payloads).withColumn("_json", F.from_json(wrapped, _WRAPPED, {"mode": "PERMISSIVE"}))
 
 
 def _time_series() -> Column:
-    return F.col("_json.value.timeSeries")
+    return F.get("_json.bodies", F.lit(0))["value"]["timeSeries"]
 
 
 def _is_json() -> Column:
     """True where the whole body is one JSON value.
 
-    Spark's parsers stop at the end of the first value. As the first of four
-    elements of an array, a body that ends early leaves another number of them.
+    Spark's parser stops at the end of the first value and would accept any text
+    after it. Here such text breaks the list or the object around the body. A value
+    that is no object leaves no list.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0,0,0]"))) == 4, F.lit(False))
+    one = F.coalesce(F.size("_json.bodies") == 1, F.lit(True))
+    return F.coalesce(F.col("_json.end") == 1, F.lit(False)) & one
 
 
 def failure_reason() -> Column:
@@ -101,12 +104,10 @@ def failed_requests(payloads: DataFrame) -> DataFrame:
                                   F.col(REASON).alias("reason"))
     else:
         reasons = parse_body(payloads).select(
-            "request_id", "service", "state", "site_code", "status", failure_reason().alias("reason")
+            "request_id", "service", "state", "site_code", "status",
+            F.explode_outer(F.array(failure_reason())).alias("reason"),
         )
-    failed = reasons.filter(F.col("reason").isNotNull())
-    return failed.groupBy("request_id").agg(
-        *[F.first(c).alias(c) for c in ("service", "state", "site_code", "status", "reason")]
-    )
+    return reasons.filter(F.col("reason").isNotNull()).distinct()
 
 
 def failed_windows(parsed: DataFrame, service: str = "iv") -> DataFrame:
@@ -115,18 +116,18 @@ def failed_windows(parsed: DataFrame, service: str = "iv") -> DataFrame:
     return failed.groupBy("request_id").agg(*[F.first(c).alias(c) for c in ("site_code", "start_date", "end_date")])
 
 
-def usable(payloads: DataFrame) -> DataFrame:
-    """Successful requests whose body parses with a ``value.timeSeries`` array (possibly empty)."""
-    if _is_parsed(payloads):
-        return payloads.filter(F.col(REASON).isNull() | (F.col(REASON) == "empty"))
-    parsed = parse_body(payloads.filter((F.col("status") == 200) & F.col("body").isNotNull()))
-    return parsed.filter(_is_json() & _time_series().isNotNull()).withColumn(TIME_SERIES, _time_series())
+def series(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per series of every usable payload: ``keep``, its position in the body, and the series ``_s``.
 
-
-def series(payloads: DataFrame) -> DataFrame:
-    """One row per series of every usable payload, with its position in the body."""
-    rows = usable(payloads)
-    return rows.select(*_REQUEST, F.posexplode(TIME_SERIES).alias("series_pos", "_s"))
+    Usable requests succeeded, and their body parses with a ``value.timeSeries`` array.
+    """
+    if _is_parsed(payloads):
+        rows, held = payloads, F.when(F.col(REASON).isNull(), F.col(TIME_SERIES))
+    else:
+        rows = parse_body(payloads.filter((F.col("status") == 200) & F.col("body").isNotNull()))
+        held = F.when(_is_json(), _time_series())
+    found = rows.select(*keep, F.posexplode_outer(held).alias("series_pos", "_s"))
+    return found.filter(F.col("series_pos").isNotNull())
 
 
 # Java also reads "12d" and "1f" as numbers; a reading's text must be one as it stands.
@@ -147,15 +148,16 @@ def readings(payloads: DataFrame, service: str) -> DataFrame:
     valid yyyy-mm-dd date; the site is the requested one.
     """
     sites = payloads.filter((F.col("service") == service) & F.col("site_code").isNotNull())
-    exploded = series(sites).select(
-        *_REQUEST,
+    request = ["request_id", "site_code", "fetched_at"]
+    exploded = series(sites, request).select(
+        *request,
         "series_pos",
         F.col("_s.variable.variableCode")[0]["value"].alias("parameter_code"),
         F.col("_s.variable.variableDescription").alias("parameter_name"),
         F.posexplode(F.col("_s.values")[0]["value"]).alias("value_pos", "_v"),
     )
     stamped = exploded.select(
-        *_REQUEST,
+        *request,
         "series_pos",
         "value_pos",
         F.col("_v.dateTime").alias("datetime"),
@@ -165,7 +167,7 @@ def readings(payloads: DataFrame, service: str) -> DataFrame:
         _reading_value(F.col("_v.value")).alias("value"),
     )
     kept = stamped.filter(F.col("value").isNotNull() & F.col("date").isNotNull())
-    return kept.dropDuplicates(["request_id", "series_pos", "value_pos"])
+    return kept.distinct()
 
 
 _LONG = ["request_id", "series_pos", "value_pos", "site_code", "date"]
@@ -190,7 +192,7 @@ def parse_sites(payloads: DataFrame, with_arrival: bool = False) -> DataFrame:
 
     ``with_arrival`` adds ``first_seen``, the place of that occurrence in arrival order.
     """
-    listed = series(payloads.filter(F.col("state").isNotNull())).select(
+    listed = series(payloads.filter(F.col("state").isNotNull()), ["fetched_at", "request_id", "state"]).select(
         "fetched_at",
         "request_id",
         "series_pos",
@@ -210,7 +212,7 @@ def parse_sites(payloads: DataFrame, with_arrival: bool = False) -> DataFrame:
 
 def listing_order(payloads: DataFrame) -> DataFrame:
     """Listed sites with the order they first appear in: (fetched_at, request_id, series_pos)."""
-    listed = series(payloads.filter(F.col("state").isNotNull())).select(
+    listed = series(payloads.filter(F.col("state").isNotNull()), ["fetched_at", "request_id", "state"]).select(
         "state",
         F.col("_s.sourceInfo.siteCode")[0]["value"].alias("site_code"),
         arrival_order().alias("_order"),
@@ -222,7 +224,7 @@ def listing_order(payloads: DataFrame) -> DataFrame:
 
 def parameter_catalog(payloads: DataFrame) -> DataFrame:
     """Per requested site, each parameter code with the first description seen."""
-    all_series = series(payloads.filter(F.col("site_code").isNotNull())).select(
+    all_series = series(payloads.filter(F.col("site_code").isNotNull()), ["site_code", "fetched_at", "request_id"]).select(
         "site_code",
         "fetched_at",
         "request_id",

@@ -130,3 +130,18 @@ def test_sample_load_takes_the_first_listed_sites(spark, tmp_path):
     added = ingest.sample_ingest(spark, str(tmp_path), sites=2)
     assert sorted((r.site_code, r.date, r.discharge) for r in added.collect()) == [("02", DAY, 2.0), ("09", DAY, 4.0)]
     assert ingest.sample_ingest(spark, str(tmp_path), sites=2, first="2021-01-01").count() == 0
+
+
+@pytest.mark.parametrize("job", [PL.parse_instant_values, PL.parse_sites, PL.parameter_catalog, PL.failed_requests])
+def test_each_body_is_parsed_once(spark, job):
+    plan = job(spark.createDataFrame([request(1, body("1"), state="TX")] * 2, PAYLOADS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_bodies_that_are_no_requested_answer_have_their_reason(spark):
+    texts = {1: "[]", 2: "5", 3: "null", 4: "", 5: "{}", 6: '{"value": {"timeSeries": []}}', 7: body("1") + "," + body("2"),
+             8: '{"value": {"timeSeries": [', 9: '{"value": {"timeSeries": 7}}', 10: '"text"', 11: body("1")}
+    landed = spark.createDataFrame([request(n, text) for n, text in texts.items()], PAYLOADS)
+    invalid, without = dict.fromkeys((4, 7, 8), "invalid_json"), dict.fromkeys((1, 2, 3, 5, 9, 10), "no_time_series")
+    assert {r.request_id: r.reason for r in PL.failed_requests(landed).collect()} == invalid | without | {6: "empty"}
+    assert [r.request_id for r in PL.parse_daily_values(landed).collect()] == [11]
