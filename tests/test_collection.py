@@ -6,6 +6,7 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugekit.operators import gaps
 from gaugekit.plans.ingest import collect_states, load_payloads
@@ -119,3 +120,19 @@ def test_gaps_and_their_failed_requests_equal_a_count_by_day(spark):
     found = gaps.with_failed_requests(gaps.missing_ranges(rows, sites), requests).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert gaps.missing_ranges(rows.limit(0), sites).count() == 0
+
+
+def test_what_the_transport_needs_is_put_together_once_for_all_waves(spark, tmp_path):
+    calls = []
+
+    def prepare(requests):
+        calls.append(requests.count())
+        return requests.withColumn("token", F.concat(F.lit("made-up-"), "site_code"))
+
+    def transport(request):
+        return 200, request["token"]
+
+    asked = fetch.site_year_requests(spark.createDataFrame([("01",), ("02",)], "site_code string"), 2019, 2021, None)
+    landed = fetch.collect(asked, transport, f"{tmp_path}/landing", prepare, wave=2)
+    assert calls == [6]
+    assert sorted(r.body for r in landed.collect()) == ["made-up-01"] * 3 + ["made-up-02"] * 3
