@@ -8,7 +8,8 @@ sampling with unequal probabilities. A document's odds of one more copy are its
 source's odds times the root of the source's mean size over its own: a source then
 gives more different documents, and no single long text decides its share. Random
 odds are divided by these odds, and the documents with the smallest results are taken
-until the source's words are reached. The random odds come from a hash of the
+until the source's words are reached. A text longer than all that is to be drawn is passed
+over if the others suffice, as it alone would break the target. The random odds come from a hash of the
 document, so reruns agree.
 
 A source without words takes nothing. Null texts and texts without words have size 0
@@ -45,6 +46,11 @@ def _place() -> Column:
     return ratio / (1 + ratio)
 
 
+def _fits() -> Column:
+    """Whether a document can be drawn without breaking its source's target, where others can fill it."""
+    return F.col("_words") <= F.coalesce("_longest", "_words")
+
+
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
     """``sources`` (one row each, with ``_source`` and ``source_size``) with each one's ``target``."""
     named = F.row_number().over(Window.orderBy(F.col("_source").asc_nulls_last()))
@@ -74,7 +80,11 @@ def plan(sized: DataFrame) -> DataFrame:
         "_extra": copies - F.col("_certain"),
         "_rest": F.col("target") - F.col("_certain") * F.col("source_size"),
     }).checkpoint()
-    placed = join_small(sized, wanted.where("_extra > 0"), F.col("_from").eqNullSafe(F.col("_source"))).select(
+    fitting = join_small(sized, wanted.where("_extra > 0"), F.col("_from").eqNullSafe(F.col("_source"))).where(
+        F.col("_words") <= F.col("_rest")).groupBy(F.col("_source").alias("_in")).agg(F.sum("_words").alias("_fitting"))
+    longest = F.when(F.col("_fitting") >= F.col("_rest"), F.col("_rest")).alias("_longest")
+    wanted = wanted.join(fitting, F.col("_source").eqNullSafe(F.col("_in")), "left").select(*wanted.columns, longest).checkpoint()
+    placed = join_small(sized, wanted.where("_extra > 0"), F.col("_from").eqNullSafe(F.col("_source"))).where(_fits()).select(
         "_source", "_words", "_rest", _place().alias("_place")
     ).withColumn("_slice", F.floor(F.col("_place") * SLICES))
     slices = placed.groupBy("_source", "_slice", "_rest").agg(F.sum("_words").alias("_words"))
@@ -92,7 +102,7 @@ def plan(sized: DataFrame) -> DataFrame:
 
 
 def _copies() -> Column:
-    once_more = (F.col("_extra") > 0) & (_place() <= F.coalesce("_cut", F.lit(1.0)))
+    once_more = (F.col("_extra") > 0) & _fits() & (_place() <= F.coalesce("_cut", F.lit(1.0)))
     return F.col("_certain") + F.coalesce(once_more, F.lit(False)).cast("int")
 
 
