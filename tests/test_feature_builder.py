@@ -19,7 +19,7 @@ from gaugekit.operators import features as FE
 from gaugekit.operators import fitted as FT
 from gaugekit.plans import cleaning as CJ
 from gaugekit.plans import features as J
-from gaugekit.schemas import DERIVED_FEATURES
+from gaugekit.schemas import DERIVED_FEATURES, MEASURES
 from gaugekit.session import materialize
 from tests.conftest import assert_rows_match
 
@@ -126,3 +126,14 @@ def test_wide_frame_is_shuffled_once(spark, sf_dir):
     # the row windows' shuffle, plus the per-site row counts the centroid folds map-side
     big = [e for e in wide if int(e[0]) > 5]
     assert len(big) == 1, exchanges
+
+
+def test_rows_move_without_what_their_date_gives(spark):
+    # Made-up readings of one site.
+    days = spark.range(40).select(
+        F.lit("01").alias("site_code"), F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+        *[F.col("id").cast("double").alias(m) for m in (*MEASURES, "latitude", "longitude")], F.lit("TX").alias("state"), F.lit("train").alias("split"))
+    made = FE.create_features(days, partition_cols=("split", "site_code"))
+    plan = made._jdf.queryExecution().analyzed().toString()
+    assert "day_of_year_sine" in plan.split("RepartitionByExpression")[0]
+    assert "day_of_year_sine" not in plan.split("RepartitionByExpression")[1]
