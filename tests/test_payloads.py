@@ -9,8 +9,10 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gaugekit.plans import ingest as J
+from gaugekit.sources import payloads as PL
 from gaugekit.sources import tables
 from tests.conftest import assert_rows_match, rows_of
 
@@ -244,3 +246,13 @@ def test_ingest_summary(spark, sf_dir, landed):
     want = [(*k, len(v), sum(a for _, a in v), len({s for s, a in v if a})) for k, v in groups.items()]
     got = [tuple(r) for r in J.ingest_summary(spark, sf_dir).collect()]
     assert_rows_match(got, want)
+
+
+def test_more_rows_are_parsed_in_more_tasks(spark, tmp_path):
+    # Made-up requests without a body, in one file and in many.
+    rows = spark.range(20 * PL.TASK_ROWS).select(F.col("id").alias("request_id"), F.lit(None).cast("string").alias("body"))
+    for files in (1, 10):
+        rows.repartition(files).write.parquet(str(tmp_path / str(files)))
+        spread = PL.spread_for_parsing(spark.read.parquet(str(tmp_path / str(files))))
+        held = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 20 * PL.TASK_ROWS and max(held) <= 1.1 * PL.TASK_ROWS
