@@ -37,6 +37,7 @@ from gaugekit.operators import ingest as IN
 from gaugekit.operators.clean import clean_dataset
 from gaugekit.operators.ranking import global_positions
 from gaugekit.schemas import MEASURES, PAYLOADS, SITELOCATIONS, WATERDATA
+from gaugekit.session import materialize
 from gaugekit.sources import payloads as PL
 from gaugekit.sources import tables
 from gaugekit.sources.files import exists, file_system
@@ -191,7 +192,8 @@ def load_batch(store: StreamStore, batch: DataFrame, batch_id: int) -> None:
     PL.failed_requests(batch).write.mode("overwrite").parquet(store.batch_dir(FAILED, batch_id))
 
     days = IN.daily_pivot(PL.readings(batch, "iv"), keep=("fetched_at",))
-    offered = IN.offered_readings(days)
+    # Several steps read these rows: keeping them spares each of them the explosion and pivot of every reading.
+    offered = materialize(IN.offered_readings(days))
     base = store.base_readings()
     fresh = offered.join(IN.stored_keys_among(offered, base), ["site_code", "date"], "left_anti")
 
