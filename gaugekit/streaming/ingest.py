@@ -199,7 +199,7 @@ def load_batch(store: StreamStore, batch: DataFrame, batch_id: int) -> None:
 
     # Per key of this batch already offered by an earlier batch, the earliest fetch so far.
     best = IN.rows_with_keys(earlier, fresh).groupBy("site_code", "date").agg(F.min(F.struct("fetched_at", "request_id")).alias("_best"))
-    flagged = fresh.join(best, ["site_code", "date"], "left")
+    flagged = materialize(fresh.join(best, ["site_code", "date"], "left"))
     replacing = flagged.filter(
         F.col("_best").isNotNull() & (F.struct("fetched_at", "request_id") < F.col("_best"))
     ).withColumn("id", F.lit(None).cast("long"))
