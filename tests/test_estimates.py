@@ -60,6 +60,17 @@ def test_a_saved_bundle_estimates_new_days_without_training_rows(spark, tmp_path
     other = {r.date: r.predicted_discharge for r in estimates.score_days(loaded, flowing, sites, new).collect()}
     assert other == {day: r.predicted_discharge for day, r in found.items()}
 
+    # The stored readings are gone through once.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert estimates.score_days(loaded, flowing.mapInPandas(counted, WATERDATA), sites, new).count() == 10
+    assert read.value == flowing.count()
+
 
 def test_a_frame_with_other_features_is_refused(spark):
     values = spark.createDataFrame([("a", date(2020, 1, 1), [1.0] * WIDTH, 2.0)], "site_code string, date date, features array<double>, label double")
