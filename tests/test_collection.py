@@ -136,3 +136,15 @@ def test_what_the_transport_needs_is_put_together_once_for_all_waves(spark, tmp_
     landed = fetch.collect(asked, transport, f"{tmp_path}/landing", prepare, wave=2)
     assert calls == [6]
     assert sorted(r.body for r in landed.collect()) == ["made-up-01"] * 3 + ["made-up-02"] * 3
+
+
+def test_a_task_holds_few_of_its_requests_at_once(spark):
+    def resident(_):
+        with open("/proc/self/statm") as pages:
+            return 200, pages.read().split()[1]
+
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in fetch.REQUEST.fields]
+    asked = spark.range(600).select(F.col("id").alias("request_id"), *empty, F.repeat(F.lit("made up"), 150_000).alias("carried"))
+    answers = fetch.fetch_payloads(asked, resident, max_parallel=1)
+    found = answers.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("body").cast("long")).alias("pages")).first()
+    assert found.n == 600 and found.pages * 4096 < 500e6
