@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gaugekit.schemas import DERIVED_FEATURES
-from gaugekit.session import checkpoint_dir, materialize
+from gaugekit.session import checkpoint_dir, materialize, release
 from gaugekit.sources import writers
 
 
@@ -42,3 +42,12 @@ def test_written_features_take_little_room(spark, tmp_path):
     back = writers.read_features(spark, str(tmp_path))
     assert sorted(back.select("site_code", "derived").collect()) == sorted(rows.select("site_code", "derived").collect())
     assert _bytes_under(str(tmp_path)) < 20_000 * len(DERIVED_FEATURES) * 8 / 10
+
+
+def test_released_rows_take_no_room(spark):
+    before = _bytes_under(checkpoint_dir(spark))
+    kept = materialize(_vectors(spark, 100, 5).withColumn("half", F.col("id") % 2), {"x": 5}, by="half")
+    release(kept, ["half=0"])
+    assert kept.filter("half = 1").count() == 50 and _bytes_under(checkpoint_dir(spark)) > before
+    release(kept)
+    assert _bytes_under(checkpoint_dir(spark)) == before
