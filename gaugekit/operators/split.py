@@ -59,7 +59,8 @@ def split_balanced(frame: DataFrame, test_year: int = 2024, fraction: float = 0.
     """
     year = F.year("date")
     rows = materialize(frame.filter(year <= test_year)).withColumns({"_year": year, "_h": draw_hash(seed)})
-    cuts = _last_drawn(rows.filter(F.col("_year") < test_year), fraction, bits)
+    # A row for each year, kept so that the draw is made once however often the split is read.
+    cuts = materialize(_last_drawn(rows.filter(F.col("_year") < test_year), fraction, bits))
     split = (
         F.when(F.col("_year") == test_year, F.lit("test"))
         .when(_draw_order() <= F.col("_cut"), F.lit("validation"))

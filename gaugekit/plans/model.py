@@ -109,7 +109,7 @@ def fit_training_dataset(frame: DataFrame, windows_by_split: bool = True,
     validation row's lag looks back one reading; ``fitted_centroid=True``
     measures every split from the train split's centroid.
     """
-    splits = materialize(SP.split_balanced(frame, test_year=TEST_YEAR))
+    splits = SP.split_balanced(frame, test_year=TEST_YEAR)
     builder = FE.FeatureBuilder(partition_cols=("split", "site_code"), windows_by_group=windows_by_split,
                                 fitted_centroid=fitted_centroid)
     model = builder.fit(splits.filter(F.col("split") == "train"))
@@ -134,7 +134,7 @@ def fitted_centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     site's distance differs between splits; here all splits share the
     fitted one.
     """
-    splits = materialize(SP.split_balanced(_frame(spark, data_dir), test_year=TEST_YEAR))
+    splits = SP.split_balanced(_frame(spark, data_dir), test_year=TEST_YEAR)
     train = splits.filter(F.col("split") == "train")
     stats = FT.fit_site_stats(train)
     positions = splits.select("site_code", "date", "split").join(

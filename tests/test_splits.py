@@ -63,3 +63,8 @@ def test_draw_does_not_depend_on_bucket_count(spark, sf_dir):
     first = _keyed(SP.split_balanced(frame))
     for bits in (1, 4, 10):
         assert _keyed(SP.split_balanced(frame, bits=bits)) == first
+
+
+def test_the_draw_is_made_once_however_often_the_split_is_read(spark, sf_dir):
+    splits = SP.split_balanced(CJ._frame(spark, sf_dir))
+    assert not {"Window", "Aggregate"} & set(splits._jdf.queryExecution().optimizedPlan().toString().replace("[", " ").split())
